@@ -18,8 +18,9 @@ def monthly_calendar(calendar: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("total_days"),
             F.count_if(F.col("available") == F.lit("f")).cast("bigint").alias("booked_days"),
-            F.avg(F.col("minimum_nights").cast("double")).alias("mean_min_nights"),
+            F.sum(F.col("minimum_nights").cast("decimal(38,0)")).alias("__nights"),
         )
+        .withColumn("mean_min_nights", F.col("__nights").cast("double") / F.col("total_days").cast("double"))
         .withColumn("booked_pct", round_half_away(pct("booked_days", "total_days"), 2))
         .withColumn("avg_min_nights", round_half_away("mean_min_nights", 2))
     )

@@ -25,20 +25,28 @@ def calendar_occupancy(calendar: DataFrame) -> DataFrame:
 
     A plain grouped aggregation: each task pre-aggregates its rows per id, so
     a listing exported once per bed and day costs one partial row per task.
+    Minimum nights are summed as exact integers, so the mean does not depend
+    on row order or partitioning.
     """
-    agg = calendar.groupBy("listing_id").agg(
+    totals = calendar.groupBy("listing_id").agg(
         F.count(F.lit(1)).alias("total_days"),
         F.count_if(F.col("available") == F.lit("f")).alias("booked_days"),
-        F.avg(F.col("minimum_nights").cast("double")).alias("avg_minimum_nights"),
+        F.sum(F.col("minimum_nights").cast("decimal(38,0)")).alias("min_nights_sum"),
         F.min("date").alias("calendar_start"),
         F.max("date").alias("calendar_end"),
     )
-    return agg.select(
+    return finish_occupancy(totals)
+
+
+def finish_occupancy(totals: DataFrame) -> DataFrame:
+    """Occupancy columns from per-listing totals (shared by the batch and streaming jobs)."""
+    return totals.select(
         "listing_id",
         F.col("total_days").cast("bigint"),
         F.col("booked_days").cast("bigint"),
         round_half_away(pct("booked_days", "total_days"), 2).alias("occupancy_rate_pct"),
-        "avg_minimum_nights", "calendar_start", "calendar_end",
+        (F.col("min_nights_sum").cast("double") / F.col("total_days").cast("double")).alias("avg_minimum_nights"),
+        "calendar_start", "calendar_end",
     )
 
 

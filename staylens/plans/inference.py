@@ -96,18 +96,22 @@ def hypothesis_suite(spark: SparkSession, base: str) -> DataFrame:
     return write_stage(out.coalesce(1), spark, "hypothesis_test_results")
 
 
-@F.pandas_udf("double")
-def _t_quantile(p: pd.Series, dof: pd.Series) -> pd.Series:
+def _t_quantiles(p: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series([D.t_ppf(a, b) if b and b > 0 else float("nan") for a, b in zip(p, dof)])
 
 
+def t_quantile(p, dof):
+    """Student-t quantile as a column, evaluated per aggregated row in Arrow batches."""
+    return F.pandas_udf(_t_quantiles, "double")(p, dof)
+
+
 def room_type_price_intervals(spark: SparkSession, base: str, confidence: float = 0.95) -> DataFrame:
     """Mean valid price per room type with a Student-t interval."""
     rows = valid(Snapshot(spark, base).priced)
     g = rows.groupBy("room_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.avg("price_clean").alias("m"), F.stddev_samp("price_clean").alias("s"))
-    t = _t_quantile(F.lit((1 + confidence) / 2), (F.col("n") - 1).cast("double"))
+    t = t_quantile(F.lit((1 + confidence) / 2), (F.col("n") - 1).cast("double"))
     half = t * F.col("s") / F.sqrt(F.col("n").cast("double"))
     ok = F.col("n") >= 2
     return g.select(
