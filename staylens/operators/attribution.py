@@ -55,10 +55,10 @@ def trees_from_saved(spark, path: str) -> list[Tree]:
     """Trees of a saved Spark tree-ensemble regressor, root at index 0."""
     data = spark.read.parquet(f"{path}/data").select(
         "treeID", F.col("nodeData.id").alias("id"), F.col("nodeData.prediction").alias("value"),
-        F.element_at("nodeData.impurityStats", 1).alias("cover"),
+        F.try_element_at("nodeData.impurityStats", F.lit(1)).alias("cover"),
         F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"),
         F.col("nodeData.split.featureIndex").alias("feature"),
-        F.element_at("nodeData.split.leftCategoriesOrThreshold", 1).alias("threshold"),
+        F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"),
     ).toPandas()
     trees = []
     for _, g in data.sort_values(["treeID", "id"]).groupby("treeID"):

@@ -259,3 +259,163 @@ def price_distance_correlation(spark: SparkSession, base: str) -> DataFrame:
 
 def listing_density_grid(spark: SparkSession, base: str, cell_deg: float = 0.01) -> DataFrame:
     return G.density_grid(geo_points_frame(Snapshot(spark, base)), cell_deg)
+
+
+# --- reference SQL (DuckDB) stating what some reports return -----------------
+
+PRICED_LISTINGS_SQL = """
+WITH p AS (
+  SELECT *, CAST(replace(replace(price, '$', ''), ',', '') AS DOUBLE) AS price_clean FROM listings
+), cut AS (
+  SELECT quantile_cont(price_clean, 0.99) AS c FROM p WHERE price_clean IS NOT NULL
+), f AS (
+  SELECT p.*, coalesce(p.price_clean > cut.c, false) AS flagged FROM p, cut
+), occ AS (
+  SELECT listing_id,
+         sign(count(*) FILTER (WHERE available = 'f') * 100.0 / count(*))
+           * floor(abs(count(*) FILTER (WHERE available = 'f') * 100.0 / count(*)) * 100 + 0.5) / 100
+           AS occupancy_rate_pct
+  FROM calendar GROUP BY listing_id
+), fo AS (
+  SELECT f.*, CAST(occ.occupancy_rate_pct AS DOUBLE) AS occupancy_rate_pct
+  FROM f LEFT JOIN occ ON f.id = occ.listing_id
+)
+"""
+
+HIGH_RATING_SHARE_SQL = """
+SELECT count(*) AS n_rated,
+       count(*) FILTER (WHERE review_scores_rating >= 4.8) AS n_at_or_above,
+       CAST(count(*) FILTER (WHERE review_scores_rating >= 4.8) AS DOUBLE) * 100 / nullif(count(*), 0)
+         AS pct_at_or_above
+FROM listings WHERE review_scores_rating IS NOT NULL
+"""
+
+NEIGHBOURHOOD_ROOM_TYPE_COUNTS_SQL = """
+SELECT neighbourhood_cleansed AS neighbourhood, room_type, count(*) AS n
+FROM listings GROUP BY neighbourhood_cleansed, room_type
+"""
+
+ROOM_TYPE_COUNTS_SQL = PRICED_LISTINGS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, room_type ASC NULLS LAST) AS INTEGER) AS rank,
+       room_type, count(*) AS n
+FROM f WHERE NOT flagged GROUP BY room_type
+"""
+
+OCCUPANCY_BY_ROOM_TYPE_SQL = PRICED_LISTINGS_SQL + """
+, g AS (
+  SELECT room_type, sign(avg(occupancy_rate_pct)) * floor(abs(avg(occupancy_rate_pct)) * 10 + 0.5) / 10
+           AS avg_occupancy_pct
+  FROM fo WHERE NOT flagged GROUP BY room_type
+)
+SELECT CAST(row_number() OVER (ORDER BY avg_occupancy_pct DESC NULLS LAST, room_type ASC NULLS LAST) AS INTEGER)
+         AS rank, room_type, avg_occupancy_pct
+FROM g
+"""
+
+DASHBOARD_OVERVIEW_SQL = PRICED_LISTINGS_SQL + """
+SELECT count(*) AS total_listings,
+       sign(median(price_clean)) * floor(abs(median(price_clean)) * 100 + 0.5) / 100 AS median_price,
+       sign(avg(price_clean)) * floor(abs(avg(price_clean)) * 100 + 0.5) / 100 AS mean_price,
+       sign(avg(occupancy_rate_pct)) * floor(abs(avg(occupancy_rate_pct)) * 10 + 0.5) / 10 AS avg_occupancy,
+       count(DISTINCT host_id) AS total_hosts,
+       sign(avg(review_scores_rating)) * floor(abs(avg(review_scores_rating)) * 100 + 0.5) / 100 AS avg_rating
+FROM fo WHERE price_clean IS NOT NULL AND NOT flagged
+"""
+
+ROOM_TYPE_SUMMARY_SQL = PRICED_LISTINGS_SQL + """
+, g AS (
+  SELECT room_type,
+         sign(avg(price_clean)) * floor(abs(avg(price_clean)) * 100 + 0.5) / 100 AS avg_price,
+         sign(avg(occupancy_rate_pct)) * floor(abs(avg(occupancy_rate_pct)) * 100 + 0.5) / 100 AS avg_occupancy_pct,
+         count(*) AS n_listings
+  FROM fo GROUP BY room_type
+)
+SELECT CAST(row_number() OVER (ORDER BY avg_price DESC NULLS LAST, room_type ASC NULLS LAST) AS INTEGER) AS rank,
+       room_type, avg_price, avg_occupancy_pct, n_listings
+FROM g
+"""
+
+PRICE_SUMMARY_SQL = PRICED_LISTINGS_SQL + """
+, v AS (SELECT price_clean AS x FROM f WHERE price_clean IS NOT NULL AND NOT flagged)
+SELECT count(*) AS n,
+       sign(avg(x)) * floor(abs(avg(x)) * 100 + 0.5) / 100 AS mean_price,
+       sign(median(x)) * floor(abs(median(x)) * 100 + 0.5) / 100 AS median_price,
+       sign(stddev_samp(x)) * floor(abs(stddev_samp(x)) * 100 + 0.5) / 100 AS std_price,
+       sign(min(x)) * floor(abs(min(x)) * 100 + 0.5) / 100 AS min_price,
+       sign(max(x)) * floor(abs(max(x)) * 100 + 0.5) / 100 AS max_price,
+       sign(quantile_cont(x, 0.25)) * floor(abs(quantile_cont(x, 0.25)) * 100 + 0.5) / 100 AS q1,
+       sign(quantile_cont(x, 0.75)) * floor(abs(quantile_cont(x, 0.75)) * 100 + 0.5) / 100 AS q3
+FROM v
+"""
+
+RATING_SUMMARY_SQL = """
+SELECT count(*) AS n, avg(review_scores_rating) AS mean, stddev_samp(review_scores_rating) AS std,
+       min(review_scores_rating) AS min, quantile_cont(review_scores_rating, 0.25) AS p25,
+       median(review_scores_rating) AS median, quantile_cont(review_scores_rating, 0.75) AS p75,
+       max(review_scores_rating) AS max
+FROM listings WHERE review_scores_rating IS NOT NULL
+"""
+
+LISTINGS_PER_HOST_SQL = """
+SELECT host_id, count(*) AS n_listings FROM listings GROUP BY host_id
+"""
+
+MONTHLY_BOOKING_RATE_SQL = """
+SELECT strftime(date, '%Y-%m') AS year_month, count(*) AS total_days,
+       count(*) FILTER (WHERE available = 'f') AS booked_days,
+       sign(count(*) FILTER (WHERE available = 'f') * 100.0 / count(*))
+         * floor(abs(count(*) FILTER (WHERE available = 'f') * 100.0 / count(*)) * 100 + 0.5) / 100 AS booked_pct
+FROM calendar GROUP BY 1
+"""
+
+MONTHLY_MIN_NIGHTS_SQL = """
+SELECT strftime(date, '%Y-%m') AS year_month,
+       sign(avg(minimum_nights)) * floor(abs(avg(minimum_nights)) * 100 + 0.5) / 100 AS avg_min_nights
+FROM calendar GROUP BY 1
+"""
+
+YEARLY_REVIEW_VOLUME_SQL = """
+SELECT strftime(date, '%Y') AS year, count(*) AS n_reviews FROM reviews WHERE date IS NOT NULL GROUP BY 1
+"""
+
+AMENITY_COUNTS_SQL = """
+SELECT id, coalesce(len(list_filter(string_split(regexp_replace(amenities, '[\\[\\]"]', '', 'g'), ','),
+                                    lambda x: NOT regexp_matches(x, '^\\s*$'))), 0) AS amenities_count
+FROM listings
+"""
+
+GEO_POINTS_SQL = PRICED_LISTINGS_SQL + """
+SELECT id, latitude, longitude, price_clean, review_scores_rating, neighbourhood_cleansed
+FROM f WHERE NOT flagged AND latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+LISTING_DENSITY_GRID_SQL = PRICED_LISTINGS_SQL + """
+SELECT CAST(floor(latitude / 0.01) AS BIGINT) AS cell_lat, CAST(floor(longitude / 0.01) AS BIGINT) AS cell_lon,
+       CAST(floor(latitude / 0.01) AS BIGINT) * 0.01 AS lat_lo, CAST(floor(longitude / 0.01) AS BIGINT) * 0.01 AS lon_lo,
+       count(*) AS n
+FROM f WHERE NOT flagged AND latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_NEIGHBOURHOODS_BY_VOLUME_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, neighbourhood_cleansed ASC NULLS LAST) AS INTEGER) AS rank,
+       neighbourhood_cleansed AS neighbourhood, count(*) AS neighbourhood_listing_count
+FROM listings GROUP BY neighbourhood_cleansed
+ORDER BY rank LIMIT 8
+"""
+
+SUPERHOST_RATINGS_SQL = """
+WITH h AS (
+  SELECT DISTINCT host_id, host_name,
+         CASE host_is_superhost WHEN 't' THEN true WHEN 'f' THEN false END AS host_is_superhost,
+         host_listings_count,
+         CASE host_identity_verified WHEN 't' THEN true WHEN 'f' THEN false END AS host_identity_verified,
+         CASE host_has_profile_pic WHEN 't' THEN true WHEN 'f' THEN false END AS host_has_profile_pic
+  FROM listings
+)
+SELECT h.host_is_superhost,
+       sign(avg(l.review_scores_rating)) * floor(abs(avg(l.review_scores_rating)) * 1000 + 0.5) / 1000 AS avg_rating,
+       count(*) AS n_listings
+FROM listings l JOIN h ON l.host_id = h.host_id
+WHERE l.review_scores_rating IS NOT NULL
+GROUP BY h.host_is_superhost
+"""

@@ -143,3 +143,44 @@ def price_flag_counts(spark: SparkSession, base: str) -> DataFrame:
         priced.select(F.count_if(F.col("price_likely_artifact")).cast("bigint")).scalar().alias("n_flagged"),
         without.select(F.count(F.lit(1)).cast("bigint")).scalar().alias("n_without_calendar"),
     )
+
+
+# --- reference SQL (DuckDB) stating what some jobs return ----------------------
+
+CALENDAR_OCCUPANCY_SQL = """
+SELECT listing_id, count(*) AS total_days, count(*) FILTER (WHERE available = 'f') AS booked_days,
+       sign(count(*) FILTER (WHERE available = 'f') * 100.0 / count(*))
+         * floor(abs(count(*) FILTER (WHERE available = 'f') * 100.0 / count(*)) * 100 + 0.5) / 100
+         AS occupancy_rate_pct,
+       CAST(sum(minimum_nights) AS DOUBLE) / count(*) AS avg_minimum_nights,
+       min(date) AS calendar_start, max(date) AS calendar_end
+FROM calendar GROUP BY listing_id
+"""
+
+NEIGHBOURHOOD_STATS_SQL = """
+SELECT neighbourhood_cleansed, count(*) AS neighbourhood_listing_count,
+       median(CAST(replace(replace(price, '$', ''), ',', '') AS DOUBLE)) AS neighbourhood_median_price,
+       avg(review_scores_rating) AS neighbourhood_avg_rating
+FROM listings WHERE neighbourhood_cleansed IS NOT NULL GROUP BY neighbourhood_cleansed
+"""
+
+PRICE_FLAG_COUNTS_SQL = """
+WITH p AS (SELECT id, CAST(replace(replace(price, '$', ''), ',', '') AS DOUBLE) AS x FROM listings),
+cut AS (SELECT quantile_cont(x, 0.99) AS c FROM p WHERE x IS NOT NULL)
+SELECT count(*) AS n_listings, count(*) FILTER (WHERE x IS NULL) AS n_price_missing,
+       sign(count(*) FILTER (WHERE x IS NULL) * 100.0 / count(*))
+         * floor(abs(count(*) FILTER (WHERE x IS NULL) * 100.0 / count(*)) * 100 + 0.5) / 100 AS pct_price_missing,
+       any_value(cut.c) AS price_cut,
+       count(*) FILTER (WHERE x > cut.c) AS n_flagged,
+       count(*) FILTER (WHERE id NOT IN (SELECT listing_id FROM calendar)) AS n_without_calendar
+FROM p, cut
+"""
+
+DIM_HOST_SQL = """
+SELECT DISTINCT host_id, host_name,
+       CASE host_is_superhost WHEN 't' THEN true WHEN 'f' THEN false END AS host_is_superhost,
+       host_listings_count,
+       CASE host_identity_verified WHEN 't' THEN true WHEN 'f' THEN false END AS host_identity_verified,
+       CASE host_has_profile_pic WHEN 't' THEN true WHEN 'f' THEN false END AS host_has_profile_pic
+FROM listings
+"""
