@@ -105,10 +105,6 @@ def _fingerprint(split: DataFrame, base: str) -> str:
     return hashlib.sha1(json.dumps([base] + [str(v) for v in r]).encode()).hexdigest()
 
 
-def _model_dir(spark: SparkSession, name: str) -> str:
-    return f"{stage_root(spark)}/models/{name}"
-
-
 def fit_and_compare(spark: SparkSession, split: DataFrame, with_cv: bool) -> tuple[DataFrame, dict, str]:
     """Fit the three models on train rows and measure them on test rows.
 
@@ -121,7 +117,7 @@ def fit_and_compare(spark: SparkSession, split: DataFrame, with_cv: bool) -> tup
     for name, est in PR.estimators().items():
         model = PR.fit(est, train)
         models[name] = model
-        PR.save_model(model, _model_dir(spark, name), name, names)
+        PR.save_model(spark, name, model, name, names)
         m = PR.regression_metrics(PR.score(model, test, keep=["actual_price"])).first()
         cv = PR.cross_validated_mae(est, train) if with_cv else None
         rows.append((name, m["mae"], m["rmse"], m["mape_pct"], cv))
@@ -141,9 +137,9 @@ MODEL_ORDER = PR.MODEL_NAMES
 
 
 def _save_best(spark: SparkSession, models: dict, best: str, names: list[str], fingerprint: str) -> None:
-    PR.save_model(models[best], _model_dir(spark, "best"), best, names)
+    path = PR.save_model(spark, "best", models[best], best, names)
     spark.createDataFrame([(fingerprint,)], "fingerprint string").coalesce(1).write.mode("overwrite").text(
-        f"{_model_dir(spark, 'best')}/fingerprint")
+        f"{path}/fingerprint")
 
 
 def train_price_models(spark: SparkSession, base: str) -> DataFrame:
@@ -160,7 +156,7 @@ def best_model(spark: SparkSession, base: str):
     """The saved best model for this snapshot; trained and saved when absent or stale."""
     split = split_matrix(spark, base).cache()
     fp = _fingerprint(split, base)
-    path = _model_dir(spark, "best")
+    path = PR.model_path(spark, "best")
     try:
         stored = spark.read.text(f"{path}/fingerprint").first()[0]
     except Exception:
@@ -169,7 +165,7 @@ def best_model(spark: SparkSession, base: str):
         _, models, best = fit_and_compare(spark, split, with_cv=False)
         names = split.select("feature_names").first()[0]
         _save_best(spark, models, best, names, fp)
-    model, name, names = PR.load_model(spark, path)
+    model, name, names = PR.load_model(spark, "best")
     return model, name, names, split
 
 
@@ -177,10 +173,9 @@ def model_reload_scores(spark: SparkSession, base: str) -> DataFrame:
     """Score test rows with the model in memory and with a copy saved and loaded in a new session."""
     model, name, names, split = best_model(spark, base)
     test = split.filter(F.col("split") == "test")
-    target = _model_dir(spark, "reload_check")
-    PR.save_model(model, target, name, names)
+    PR.save_model(spark, "reload_check", model, name, names)
     other = spark.newSession()
-    reloaded, _, _ = PR.load_model(other, target)
+    reloaded, _, _ = PR.load_model(other, "reload_check")
     before = PR.score(model, test, keep=["listing_id", "features"]).withColumnRenamed(
         "predicted_price", "predicted_before")
     return PR.score(reloaded, before, keep=["listing_id", "predicted_before"]).withColumnRenamed(
