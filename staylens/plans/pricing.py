@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,8 +95,8 @@ def fit_boosted_price(spark: SparkSession, base: str) -> DataFrame:
 
 def cross_validated_mae(spark: SparkSession, base: str, folds: int = 5) -> DataFrame:
     train = _train(split_matrix(spark, base)).cache()
-    rows = [(name, float(PR.cross_validated_mae(est, train, folds))) for name, est in PR.estimators().items()]
-    return spark.createDataFrame(rows, "model string, cv_mae double")
+    maes = PR.cross_validated_maes(PR.estimators(), train, folds)
+    return spark.createDataFrame([(k, float(v)) for k, v in maes.items()], "model string, cv_mae double")
 
 
 def _fingerprint(split: DataFrame, base: str) -> str:
@@ -113,14 +114,16 @@ def fit_and_compare(spark: SparkSession, split: DataFrame, with_cv: bool) -> tup
     train = _train(split).cache()
     test = split.filter(F.col("split") == "test").withColumn("actual_price", F.expm1("label")).cache()
     names = split.select("feature_names").first()[0]
-    models, rows = {}, []
-    for name, est in PR.estimators().items():
-        model = PR.fit(est, train)
-        models[name] = model
+    estimators = PR.estimators()
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        cv_future = pool.submit(PR.cross_validated_maes, estimators, train) if with_cv else None
+        models = PR.fit_all(estimators, train)
+        cvs = cv_future.result() if cv_future else {}
+    rows = []
+    for name, model in models.items():
         PR.save_model(spark, name, model, name, names)
         m = PR.regression_metrics(PR.score(model, test, keep=["actual_price"])).first()
-        cv = PR.cross_validated_mae(est, train) if with_cv else None
-        rows.append((name, m["mae"], m["rmse"], m["mape_pct"], cv))
+        rows.append((name, m["mae"], m["rmse"], m["mape_pct"], cvs.get(name)))
     table = spark.createDataFrame(rows, "model string, mae double, rmse double, mape double, cv double")
     mae = round_half_away("mae", 2)
     linear_mae = table.filter(F.col("model") == PR.LINEAR).select(mae).scalar()
