@@ -66,7 +66,7 @@ def feature_rows(master: DataFrame, dim_host: DataFrame) -> DataFrame:
         "availability_365", "calculated_host_listings_count", "property_type", "room_type",
     )
     hosts = dim_host.select("host_id", "host_is_superhost")
-    return rows.join(hosts, "host_id", "inner")
+    return join_small(rows, hosts, "host_id", "inner")
 
 
 FEATURE_ORDER = [

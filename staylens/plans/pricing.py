@@ -25,7 +25,7 @@ from staylens.sources.tables import stage_root, write_stage
 
 log = logging.getLogger("staylens")
 
-FEATURE_CONTRACT_COLUMNS = ["listing_id", "price", "review_scores_rating", "amenities_count",
+FEATURE_SUMMARY_COLUMNS = ["listing_id", "price", "review_scores_rating", "amenities_count",
                             "accommodates_x_bedrooms", "occupancy_rate_pct", "neighbourhood_median_price"]
 
 
@@ -43,7 +43,7 @@ def write_features(spark: SparkSession, base: str) -> tuple[DataFrame, FE.Featur
 
 
 def build_features(spark: SparkSession, base: str) -> DataFrame:
-    return write_features(spark, base)[0].select(*FEATURE_CONTRACT_COLUMNS)
+    return write_features(spark, base)[0].select(*FEATURE_SUMMARY_COLUMNS)
 
 
 def matrix_of(spark: SparkSession, base: str) -> DataFrame:
