@@ -419,3 +419,128 @@ FROM listings l JOIN h ON l.host_id = h.host_id
 WHERE l.review_scores_rating IS NOT NULL
 GROUP BY h.host_is_superhost
 """
+
+NEIGHBOURHOOD_DIMENSION_SQL = """
+WITH p AS (
+  SELECT *, CAST(replace(replace(price, '$', ''), ',', '') AS DOUBLE) AS price_clean FROM listings
+), d AS (
+  SELECT neighbourhood_cleansed AS neighbourhood,
+         CASE WHEN neighbourhood_cleansed IS NOT NULL THEN count(*) END AS neighbourhood_listing_count,
+         CASE WHEN neighbourhood_cleansed IS NOT NULL THEN median(price_clean) END AS neighbourhood_median_price,
+         CASE WHEN neighbourhood_cleansed IS NOT NULL THEN avg(review_scores_rating) END AS neighbourhood_avg_rating
+  FROM p GROUP BY neighbourhood_cleansed
+)
+"""
+
+TOP_NEIGHBOURHOODS_BY_MEDIAN_PRICE_SQL = NEIGHBOURHOOD_DIMENSION_SQL + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY neighbourhood_median_price DESC NULLS LAST,
+                                         neighbourhood ASC NULLS LAST) AS INTEGER) AS rank,
+         neighbourhood, neighbourhood_median_price, neighbourhood_listing_count
+  FROM d
+) WHERE rank <= 5
+"""
+
+NEIGHBOURHOOD_RATING_LEADERBOARD_SQL = NEIGHBOURHOOD_DIMENSION_SQL + """
+, big AS (SELECT * FROM d WHERE neighbourhood_listing_count >= 30)
+SELECT * FROM (
+  SELECT 'top' AS side,
+         CAST(row_number() OVER (ORDER BY neighbourhood_avg_rating DESC NULLS LAST, neighbourhood ASC NULLS LAST)
+              AS INTEGER) AS rank,
+         neighbourhood, neighbourhood_avg_rating, neighbourhood_listing_count
+  FROM big
+) WHERE rank <= 5
+UNION ALL
+SELECT * FROM (
+  SELECT 'bottom' AS side,
+         CAST(row_number() OVER (ORDER BY neighbourhood_avg_rating ASC NULLS FIRST, neighbourhood DESC NULLS FIRST)
+              AS INTEGER) AS rank,
+         neighbourhood, neighbourhood_avg_rating, neighbourhood_listing_count
+  FROM big
+) WHERE rank <= 5
+"""
+
+TOP_NEIGHBOURHOOD_MEDIANS_SQL = PRICED_LISTINGS_SQL + """
+, sizes AS (
+  SELECT neighbourhood_cleansed, count(*) AS n_listings,
+         row_number() OVER (ORDER BY count(*) DESC, neighbourhood_cleansed ASC) AS r
+  FROM f WHERE neighbourhood_cleansed IS NOT NULL GROUP BY neighbourhood_cleansed
+), med AS (
+  SELECT s.neighbourhood_cleansed, s.n_listings, count(*) AS n_valid, median(f.price_clean) AS median_price
+  FROM f JOIN sizes s ON f.neighbourhood_cleansed = s.neighbourhood_cleansed
+  WHERE s.r <= 10 AND f.price_clean IS NOT NULL AND NOT f.flagged
+  GROUP BY s.neighbourhood_cleansed, s.n_listings
+)
+SELECT CAST(row_number() OVER (ORDER BY median_price DESC, neighbourhood_cleansed ASC) AS INTEGER) AS rank,
+       neighbourhood_cleansed AS neighbourhood, n_listings, n_valid, median_price
+FROM med
+"""
+
+PRICE_BOX_STATS_SQL = PRICED_LISTINGS_SQL + """
+, v AS (SELECT room_type, price_clean AS x FROM f WHERE price_clean IS NOT NULL AND NOT flagged)
+, q AS (
+  SELECT room_type, count(*) AS n, quantile_cont(x, 0.25) AS q1, median(x) AS median, quantile_cont(x, 0.75) AS q3
+  FROM v GROUP BY room_type
+)
+SELECT q.room_type, any_value(q.n) AS n, any_value(q.q1) AS q1, any_value(q.median) AS median,
+       any_value(q.q3) AS q3,
+       min(v.x) FILTER (WHERE v.x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       max(v.x) FILTER (WHERE v.x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       count(*) FILTER (WHERE v.x < q.q1 - 1.5 * (q.q3 - q.q1) OR v.x > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers
+FROM q JOIN v ON q.room_type IS NOT DISTINCT FROM v.room_type
+GROUP BY q.room_type
+"""
+
+RATING_HISTOGRAM_SQL = """
+WITH v AS (SELECT review_scores_rating AS x FROM listings WHERE review_scores_rating IS NOT NULL),
+b AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 30.0 AS w FROM v),
+c AS (
+  SELECT CAST(CASE WHEN b.w > 0 THEN least(floor((v.x - b.lo) / b.w) + 1, 30) ELSE 1 END AS INTEGER) AS bin,
+         count(*) AS n
+  FROM v, b GROUP BY 1
+)
+SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + (g.bin - 1) * b.w AS bin_lo,
+       CASE WHEN g.bin = 30 THEN b.hi ELSE b.lo + g.bin * b.w END AS bin_hi,
+       coalesce(c.n, 0) AS n
+FROM range(1, 31) AS g(bin) CROSS JOIN b LEFT JOIN c ON c.bin = g.bin
+"""
+
+HOST_CONCENTRATION_SQL = """
+WITH c AS (SELECT host_id, count(*) AS n FROM listings GROUP BY host_id),
+h AS (SELECT count(*) AS n_hosts, CAST(floor(count(*) * 0.01) AS BIGINT) AS top_hosts, sum(n) AS total FROM c),
+r AS (SELECT n, row_number() OVER (ORDER BY n DESC) AS rn FROM c)
+SELECT h.n_hosts, h.top_hosts,
+       CAST(coalesce((SELECT sum(n) FROM r WHERE rn <= h.top_hosts), 0) AS BIGINT) AS top_listings,
+       CAST(h.total AS BIGINT) AS total_listings,
+       coalesce((SELECT sum(n) FROM r WHERE rn <= h.top_hosts), 0) * 100.0 / h.total AS top_share_pct
+FROM h
+"""
+
+DISTANCE_FROM_CENTROID_SQL = PRICED_LISTINGS_SQL + """
+, pts AS (SELECT id, latitude, longitude, price_clean FROM f
+          WHERE NOT flagged AND latitude IS NOT NULL AND longitude IS NOT NULL)
+, ctr AS (SELECT avg(latitude) AS lat, avg(longitude) AS lon FROM pts)
+SELECT id, price_clean, 111 * sqrt(pow(latitude - ctr.lat, 2) + pow(longitude - ctr.lon, 2)) AS distance_km
+FROM pts, ctr
+"""
+
+PRICE_DISTANCE_CORRELATION_SQL = DISTANCE_FROM_CENTROID_SQL.replace(
+    "SELECT id, price_clean, 111 * sqrt", ", dist AS (SELECT id, price_clean, 111 * sqrt").rstrip() + """)
+SELECT count(*) AS n, corr(distance_km, price_clean) AS r FROM dist WHERE price_clean IS NOT NULL
+"""
+
+SELECTION_SUMMARY_SQL = PRICED_LISTINGS_SQL + """
+, top AS (
+  SELECT neighbourhood_cleansed FROM (
+    SELECT neighbourhood_cleansed, row_number() OVER (ORDER BY count(*) DESC, neighbourhood_cleansed ASC) AS r
+    FROM f WHERE neighbourhood_cleansed IS NOT NULL GROUP BY neighbourhood_cleansed
+  ) WHERE r <= 5
+)
+SELECT room_type,
+       sign(median(price_clean)) * floor(abs(median(price_clean)) * 100 + 0.5) / 100 AS median_price,
+       sign(avg(price_clean)) * floor(abs(avg(price_clean)) * 100 + 0.5) / 100 AS mean_price,
+       count(price_clean) AS n_priced
+FROM f WHERE NOT flagged AND room_type IS NOT NULL
+  AND neighbourhood_cleansed IN (SELECT neighbourhood_cleansed FROM top)
+GROUP BY room_type
+"""

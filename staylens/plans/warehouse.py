@@ -184,3 +184,10 @@ SELECT DISTINCT host_id, host_name,
        CASE host_has_profile_pic WHEN 't' THEN true WHEN 'f' THEN false END AS host_has_profile_pic
 FROM listings
 """
+
+RANGE_VIOLATIONS_SQL = """
+SELECT count(*) FILTER (WHERE CAST(replace(replace(price, '$', ''), ',', '') AS DOUBLE) < 0) AS negative_prices,
+       count(*) FILTER (WHERE latitude < -90 OR latitude > 90) AS invalid_latitude,
+       count(*) FILTER (WHERE longitude < -180 OR longitude > 180) AS invalid_longitude
+FROM listings
+"""
