@@ -6,6 +6,7 @@ Every job aggregates its rows in Spark and returns a small result table.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -91,7 +92,9 @@ def hypothesis_suite(spark: SparkSession, base: str) -> DataFrame:
     from staylens.sources.tables import write_stage
     parts = [room_type_price_test, superhost_rating_test, review_count_price_test,
              neighbourhood_price_anova, weekend_min_nights_test]
-    rows = [r for f in parts for r in f(spark, base).collect()]
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        results = list(pool.map(lambda f: f(spark, base).collect(), parts))
+    rows = [r for part in results for r in part]
     out = spark.createDataFrame(rows, TEST_SCHEMA)
     return write_stage(out.coalesce(1), spark, "hypothesis_test_results")
 
@@ -163,7 +166,7 @@ COEF_SCHEMA = "term string, coef double, std_err double, t double, p_value doubl
 
 
 def ols_coefficients(spark: SparkSession, base: str) -> DataFrame:
-    fit = _fit(regression_rows(Snapshot(spark, base)))
+    fit = _fit(regression_rows(Snapshot(spark, base)).cache())
     return spark.createDataFrame(I.coefficient_table(fit), COEF_SCHEMA)
 
 
@@ -178,7 +181,7 @@ def fit_stats_row(fit: I.OlsFit) -> tuple:
 
 
 def ols_fit_stats(spark: SparkSession, base: str) -> DataFrame:
-    fit = _fit(regression_rows(Snapshot(spark, base)))
+    fit = _fit(regression_rows(Snapshot(spark, base)).cache())
     return spark.createDataFrame([fit_stats_row(fit)], (
         "n_obs bigint, df_model bigint, df_resid bigint, r_squared double, adj_r_squared double, "
         "f_statistic double, f_p_value double, log_likelihood double, aic double, bic double"))
@@ -186,7 +189,7 @@ def ols_fit_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def ols_diagnostics(spark: SparkSession, base: str) -> DataFrame:
     """Residual skew, kurtosis, Jarque-Bera, omnibus, Durbin-Watson (by listing id) and condition number."""
-    rows = regression_rows(Snapshot(spark, base))
+    rows = regression_rows(Snapshot(spark, base)).cache()
     fit = _fit(rows)
     res = rows.select("listing_id", I.residual(fit, REGRESSION_RESPONSE, REGRESSION_PREDICTORS).alias("e"))
     dw_num = I.ordered_square_diff_sum(res, "listing_id", "e")
@@ -206,7 +209,7 @@ def ols_diagnostics(spark: SparkSession, base: str) -> DataFrame:
 def log_price_ols(spark: SparkSession, base: str) -> DataFrame:
     """The regression on ln(price) over rows with a positive price, with both R-squared."""
     rows = regression_rows(Snapshot(spark, base)).filter(F.col("price") > 0).withColumn(
-        "log_price", F.log(F.col("price")))
+        "log_price", F.log(F.col("price"))).cache()
     fit = _fit(rows, "log_price")
     plain = _fit(rows, REGRESSION_RESPONSE)
     table = [t + (fit.r_squared, plain.r_squared) for t in I.coefficient_table(fit)]
@@ -214,7 +217,7 @@ def log_price_ols(spark: SparkSession, base: str) -> DataFrame:
 
 
 def variance_inflation(spark: SparkSession, base: str) -> DataFrame:
-    rows = regression_rows(Snapshot(spark, base))
+    rows = regression_rows(Snapshot(spark, base)).cache()
     mom = I.moments(rows, REGRESSION_PREDICTORS)
     corr = I.correlation(mom)
     vif = np.diag(np.linalg.pinv(corr))
