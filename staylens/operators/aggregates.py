@@ -166,11 +166,29 @@ def tail_repeats(df: DataFrame, col: str, q: float) -> DataFrame:
     ).select(cut.alias("price_cut"), "n_tail", (F.col("n_tail") - F.col("n_distinct")).alias("n_repeats"))
 
 
-def sample_n(df: DataFrame, n: int, key: str, seed: int = 42) -> DataFrame:
+def sample_n(df: DataFrame, n: int, key: str, seed: int = 42, top_k_limit: int = 100_000,
+             accuracy: int = 1_000_000) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, the same for any partitioning.
 
     Rows are ordered by a seeded hash of the key (ties by the key) and the
-    first n are kept: each task forwards only its own first n rows.
+    first n are kept. Up to ``top_k_limit`` rows this is a top-k in which each
+    task forwards only its own first n rows. For larger n the n-th hash is
+    bracketed with approximate quantiles (rank error at most rows/accuracy):
+    every row below the bracket is taken and only the narrow band inside it
+    is ordered, so no task ever holds n rows.
     """
-    return (df.withColumn("__h", F.xxhash64(F.lit(seed), F.col(key)))
-            .orderBy("__h", key).limit(n).drop("__h"))
+    keyed = df.withColumn("__h", F.xxhash64(F.lit(seed), F.col(key)))
+    if n <= top_k_limit:
+        return keyed.orderBy("__h", key).limit(n).drop("__h")
+    total = keyed.count()
+    if n >= total:
+        return df
+    margin = 2.0 / accuracy
+    q = n / total
+    lo, hi = keyed.select(F.percentile_approx(
+        "__h", [max(q - margin, 0.0), min(q + margin, 1.0)], accuracy)).first()[0]
+    below = keyed.filter(F.col("__h") < lo)
+    taken = below.count()
+    band = keyed.filter((F.col("__h") >= lo) & (F.col("__h") <= hi))
+    rest = band.orderBy("__h", key).limit(n - taken)
+    return below.unionByName(rest).drop("__h")

@@ -58,6 +58,14 @@ def test_sample_n_is_exact_and_independent_of_partitioning(spark):
     assert len(A.sample_n(df, 10_000, "key").collect()) == 5000
 
 
+def test_large_sample_uses_the_bracket_and_equals_the_top_k(spark):
+    df = spark.range(0, 20000).withColumnRenamed("id", "key").repartition(6)
+    small = {r[0] for r in A.sample_n(df, 7000, "key", 5).collect()}
+    large = A.sample_n(df, 7000, "key", 5, top_k_limit=10, accuracy=500).collect()
+    assert len(large) == 7000 and {r[0] for r in large} == small
+    assert A.sample_n(df, 10 ** 12, "key", top_k_limit=10).count() == 20000
+
+
 def _brute_silhouette(x, labels):
     n = len(x)
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
