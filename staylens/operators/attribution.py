@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.ml.regression import RandomForestRegressionModel
 
 from staylens.operators.aggregates import ranked
+from staylens.session import ship_package
 from staylens.sources.tables import stage_root
 
 
@@ -169,6 +170,7 @@ def ensemble_shap(trees: list[Tree], weights: list[float], x: np.ndarray, averag
 def row_attributions(model, rows: DataFrame, features: str = "features") -> DataFrame:
     """Per row: its attribution array and the ensemble's expected value (raw, log-price units)."""
     spark = rows.sparkSession
+    ship_package(spark)
     path = f"{stage_root(spark)}/models/attribution_source"
     model.write().overwrite().save(path)
     trees = trees_from_saved(spark, path)

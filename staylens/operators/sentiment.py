@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from staylens.operators.aggregates import ranked, sample_n
+from staylens.session import ship_package
 
 # Upper bounds of the sentiment categories on the score scale [-1, 1].
 NEGATIVE_MAX, NEUTRAL_MAX = -0.05, 0.05
@@ -106,6 +107,7 @@ class OnnxScorer:
 def score_reviews(reviews: DataFrame, scorer: Scorer | None = None, text: str = "comment_text",
                   batch_size: int = 32) -> DataFrame:
     """Add ``score`` in [-1, 1] from the scorer's logits, batch by batch inside tasks."""
+    ship_package(reviews.sparkSession)
     scorer = scorer or LexiconScorer()
     schema = StructType(list(reviews.schema.fields) + [StructField("score", DoubleType())])
 

@@ -18,6 +18,7 @@ from staylens.functions.columns import is_weekend, round_half_away
 from staylens.operators import inference as I
 from staylens.operators.joins import semi_join_small
 from staylens.plans.base import Snapshot, valid
+from staylens.session import ship_package
 from staylens.plans.explore import host_dimension, neighbourhood_dimension
 
 TEST_SCHEMA = ("hypothesis string, test string, statistic double, p_value double, "
@@ -110,6 +111,7 @@ def t_quantile(p, dof):
 
 def room_type_price_intervals(spark: SparkSession, base: str, confidence: float = 0.95) -> DataFrame:
     """Mean valid price per room type with a Student-t interval."""
+    ship_package(spark)
     rows = valid(Snapshot(spark, base).priced)
     g = rows.groupBy("room_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),

@@ -44,3 +44,45 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     spark.sparkContext.setCheckpointDir(fallback)
     spark.conf.set("spark.checkpoint.dir", fallback)
     return fallback
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers for Arrow UDFs.
+
+    On a cluster, pass the package with ``--py-files``. As a fallback for
+    runs whose stage folder is on a local file system, the package is zipped
+    once per application under the stage folder and added with ``addPyFile``.
+    """
+    import hashlib
+    import io
+    import os
+    import zipfile
+
+    import staylens
+    from staylens.sources.tables import local_path, stage_root
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    folder = local_path(stage_root(spark))
+    if folder is None:
+        return
+    pkg = os.path.dirname(os.path.abspath(staylens.__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    data = buf.getvalue()
+    target = os.path.join(folder, "pyfiles", f"staylens-{hashlib.sha1(data).hexdigest()[:12]}.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    if not os.path.exists(target):
+        with open(target, "wb") as fh:
+            fh.write(data)
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
