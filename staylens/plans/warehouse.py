@@ -191,3 +191,51 @@ SELECT count(*) FILTER (WHERE CAST(replace(replace(price, '$', ''), ',', '') AS
        count(*) FILTER (WHERE longitude < -180 OR longitude > 180) AS invalid_longitude
 FROM listings
 """
+
+CLEANED_LISTINGS_SQL = """
+WITH p AS (
+  SELECT *, CAST(replace(replace(price, '$', ''), ',', '') AS DOUBLE) AS price_clean FROM listings
+), cut AS (
+  SELECT quantile_cont(price_clean, 0.99) AS c FROM p WHERE price_clean IS NOT NULL
+), g AS (
+  SELECT room_type, median(bathrooms) AS gba, median(bedrooms) AS gbe, median(beds) AS gbd
+  FROM p WHERE room_type IS NOT NULL GROUP BY room_type
+), f1 AS (
+  SELECT p.*, coalesce(p.bathrooms, g.gba) AS ba1, coalesce(p.bedrooms, g.gbe) AS be1, coalesce(p.beds, g.gbd) AS bd1
+  FROM p LEFT JOIN g ON p.room_type = g.room_type
+), o AS (
+  SELECT median(ba1) AS oba, median(be1) AS obe, median(bd1) AS obd FROM f1
+), c AS (
+  SELECT f1.*, coalesce(ba1, o.oba) AS bathrooms_i, coalesce(be1, o.obe) AS bedrooms_i,
+         coalesce(bd1, o.obd) AS beds_i, coalesce(f1.price_clean > cut.c, false) AS flagged
+  FROM f1, o, cut
+)
+"""
+
+
+def _flag_sql(col: str) -> str:
+    return f"CASE {col} WHEN 't' THEN true WHEN 'f' THEN false END AS {col}"
+
+
+def _date_sql(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END AS {col}")
+
+
+CLEAN_LISTINGS_SQL = CLEANED_LISTINGS_SQL + f"""
+SELECT id, price_clean, price_clean IS NULL AS price_missing, flagged AS price_likely_artifact,
+       {_flag_sql('host_is_superhost')}, {_flag_sql('host_has_profile_pic')},
+       {_flag_sql('host_identity_verified')}, {_flag_sql('has_availability')},
+       {_date_sql('last_scraped')}, {_date_sql('first_review')}, {_date_sql('last_review')},
+       {_date_sql('calendar_last_scraped')},
+       bathrooms_i AS bathrooms, bedrooms_i AS bedrooms, beds_i AS beds,
+       coalesce(number_of_reviews > 0, false) AS has_reviews, coalesce(number_of_reviews = 0, false) AS is_new_listing,
+       CASE WHEN bedrooms_i = 0 THEN NULL ELSE price_clean / bedrooms_i END AS price_per_bedroom
+FROM c
+"""
+
+DIM_PROPERTY_SQL = CLEANED_LISTINGS_SQL + """
+SELECT DISTINCT id AS listing_id, property_type, room_type, accommodates, bedrooms_i AS bedrooms,
+       bathrooms_i AS bathrooms, beds_i AS beds
+FROM c
+"""
