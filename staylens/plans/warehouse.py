@@ -239,3 +239,47 @@ SELECT DISTINCT id AS listing_id, property_type, room_type, accommodates, bedroo
        bathrooms_i AS bathrooms, beds_i AS beds
 FROM c
 """
+
+MASTER_LISTINGS_SQL = CLEANED_LISTINGS_SQL + """
+, occ AS (
+  SELECT listing_id, count(*) FILTER (WHERE available = 'f') AS booked_days,
+         sign(count(*) FILTER (WHERE available = 'f') * 100.0 / count(*))
+           * floor(abs(count(*) FILTER (WHERE available = 'f') * 100.0 / count(*)) * 100 + 0.5) / 100
+           AS occupancy_rate_pct,
+         CAST(sum(minimum_nights) AS DOUBLE) / count(*) AS avg_minimum_nights
+  FROM calendar GROUP BY listing_id
+), nb AS (
+  SELECT neighbourhood_cleansed, count(*) AS neighbourhood_listing_count,
+         median(price_clean) AS neighbourhood_median_price, avg(review_scores_rating) AS neighbourhood_avg_rating
+  FROM c WHERE neighbourhood_cleansed IS NOT NULL GROUP BY neighbourhood_cleansed
+), m AS (
+  SELECT c.*, occ.listing_id, occ.booked_days, CAST(occ.occupancy_rate_pct AS DOUBLE) AS occupancy_rate_pct,
+         occ.avg_minimum_nights, c.price_clean * c.estimated_occupancy_l365d AS estimated_revenue_365d,
+         nb.neighbourhood_listing_count, nb.neighbourhood_median_price, nb.neighbourhood_avg_rating,
+         coalesce(c.reviews_per_month, 0) AS review_frequency,
+         CASE WHEN c.bedrooms_i = 0 THEN NULL ELSE c.price_clean / c.bedrooms_i END AS price_per_bedroom
+  FROM c LEFT JOIN occ ON c.id = occ.listing_id
+         LEFT JOIN nb ON c.neighbourhood_cleansed = nb.neighbourhood_cleansed
+)
+"""
+
+ENRICH_LISTINGS_SQL = MASTER_LISTINGS_SQL + """
+SELECT id, listing_id, booked_days, occupancy_rate_pct, avg_minimum_nights, estimated_revenue_365d,
+       neighbourhood_listing_count, neighbourhood_median_price, neighbourhood_avg_rating, review_frequency
+FROM m
+"""
+
+FACT_LISTINGS_SQL = MASTER_LISTINGS_SQL + """
+SELECT id AS listing_id, host_id, neighbourhood_cleansed AS neighbourhood, price_clean AS price,
+       price_clean IS NULL AS price_missing, flagged AS price_likely_artifact, occupancy_rate_pct, booked_days,
+       estimated_revenue_365d, number_of_reviews, coalesce(number_of_reviews > 0, false) AS has_reviews,
+       coalesce(number_of_reviews = 0, false) AS is_new_listing, review_scores_rating, review_frequency,
+       price_per_bedroom
+FROM m
+"""
+
+DIM_NEIGHBOURHOOD_SQL = MASTER_LISTINGS_SQL + """
+SELECT DISTINCT neighbourhood_cleansed AS neighbourhood, neighbourhood_listing_count, neighbourhood_median_price,
+       neighbourhood_avg_rating
+FROM m
+"""
