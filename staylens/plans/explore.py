@@ -544,3 +544,17 @@ FROM f WHERE NOT flagged AND room_type IS NOT NULL
   AND neighbourhood_cleansed IN (SELECT neighbourhood_cleansed FROM top)
 GROUP BY room_type
 """
+
+LISTINGS_PER_HOST_HISTOGRAM_SQL = """
+WITH v AS (SELECT CAST(count(*) AS DOUBLE) AS x FROM listings GROUP BY host_id),
+b AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 50.0 AS w FROM v),
+c AS (
+  SELECT CAST(CASE WHEN b.w > 0 THEN least(floor((v.x - b.lo) / b.w) + 1, 50) ELSE 1 END AS INTEGER) AS bin,
+         count(*) AS n
+  FROM v, b GROUP BY 1
+)
+SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + (g.bin - 1) * b.w AS bin_lo,
+       CASE WHEN g.bin = 50 THEN b.hi ELSE b.lo + g.bin * b.w END AS bin_hi,
+       coalesce(c.n, 0) AS n
+FROM range(1, 51) AS g(bin) CROSS JOIN b LEFT JOIN c ON c.bin = g.bin
+"""

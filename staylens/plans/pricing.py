@@ -205,3 +205,33 @@ def feature_attributions(spark: SparkSession, base: str) -> DataFrame:
         return spark.createDataFrame([], "rank int, feature string, mean_abs_contribution double")
     test = split.filter(F.col("split") == "test")
     return attribution_ranking(model, test, names)
+
+
+# --- reference SQL (DuckDB) stating what the feature table holds ---------------
+
+def _build_features_sql() -> str:
+    from staylens.plans.warehouse import MASTER_LISTINGS_SQL
+    return MASTER_LISTINGS_SQL + """
+, h AS (
+  SELECT DISTINCT host_id, host_name,
+         CASE host_is_superhost WHEN 't' THEN true WHEN 'f' THEN false END AS host_is_superhost,
+         host_listings_count,
+         CASE host_identity_verified WHEN 't' THEN true WHEN 'f' THEN false END AS host_identity_verified,
+         CASE host_has_profile_pic WHEN 't' THEN true WHEN 'f' THEN false END AS host_has_profile_pic
+  FROM listings
+), r AS (
+  SELECT m.id AS listing_id, m.price_clean AS price, m.review_scores_rating,
+         coalesce(len(list_filter(string_split(regexp_replace(m.amenities, '[\\[\\]"]', '', 'g'), ','),
+                                  lambda x: NOT regexp_matches(x, '^\\s*$'))), 0) AS amenities_count,
+         CAST(m.accommodates AS DOUBLE) * m.bedrooms_i AS accommodates_x_bedrooms,
+         m.occupancy_rate_pct, m.neighbourhood_median_price
+  FROM m JOIN h ON m.host_id = h.host_id
+  WHERE m.price_clean IS NOT NULL AND NOT m.flagged AND m.neighbourhood_cleansed IS NOT NULL
+), med AS (SELECT median(review_scores_rating) AS x FROM r)
+SELECT listing_id, price, coalesce(review_scores_rating, med.x) AS review_scores_rating, amenities_count,
+       accommodates_x_bedrooms, occupancy_rate_pct, neighbourhood_median_price
+FROM r, med
+"""
+
+
+BUILD_FEATURES_SQL = _build_features_sql()
