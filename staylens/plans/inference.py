@@ -226,3 +226,35 @@ def variance_inflation(spark: SparkSession, base: str) -> DataFrame:
     fit = I.ols_from_moments(I.moments(rows, REGRESSION_COLUMNS), REGRESSION_RESPONSE, REGRESSION_PREDICTORS)
     out = [("const", float(fit.n * fit.xtx_inv[0, 0]))] + [(c, float(v)) for c, v in zip(REGRESSION_PREDICTORS, vif)]
     return spark.createDataFrame(out, "feature string, VIF double")
+
+
+# --- reference SQL (DuckDB) stating what the correlation jobs return ---------------
+
+def _correlation_sql() -> str:
+    from staylens.plans.warehouse import MASTER_LISTINGS_SQL
+    source = {"price": "price_clean", "number_of_reviews": "number_of_reviews",
+              "review_scores_rating": "review_scores_rating", "occupancy_rate_pct": "occupancy_rate_pct",
+              "accommodates": "accommodates", "bedrooms": "bedrooms_i", "bathrooms": "bathrooms_i", "beds": "beds_i"}
+    cols = ", ".join(f"CAST({source[c]} AS DOUBLE) AS {c}" for c in REGRESSION_COLUMNS)
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in REGRESSION_COLUMNS)
+    cells = "\n  UNION ALL ".join(
+        f"SELECT '{a}' AS row_var, '{b}' AS col_var, corr({a}, {b}) AS r FROM rows"
+        for a in REGRESSION_COLUMNS for b in REGRESSION_COLUMNS)
+    return MASTER_LISTINGS_SQL + f"""
+, rows AS (
+  SELECT * FROM (SELECT {cols} FROM m WHERE price_clean IS NOT NULL AND NOT flagged) WHERE {complete}
+), cells AS (
+  {cells}
+)
+"""
+
+
+REGRESSION_CORRELATION_MATRIX_SQL = _correlation_sql() + """
+SELECT row_var, col_var, CASE WHEN isnan(r) THEN NULL ELSE r END AS r FROM cells
+"""
+
+PRICE_CORRELATIONS_SQL = _correlation_sql() + """
+SELECT CAST(row_number() OVER (ORDER BY r DESC NULLS LAST, row_var ASC) AS INTEGER) AS rank,
+       row_var AS variable, r
+FROM cells WHERE col_var = 'price'
+"""
