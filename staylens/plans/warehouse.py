@@ -283,3 +283,10 @@ SELECT DISTINCT neighbourhood_cleansed AS neighbourhood, neighbourhood_listing_c
        neighbourhood_avg_rating
 FROM m
 """
+
+STAR_TABLE_COUNTS_SQL = f"""
+SELECT 'dim_host' AS table_name, (SELECT count(*) FROM ({DIM_HOST_SQL})) AS n_rows
+UNION ALL SELECT 'dim_neighbourhood', (SELECT count(*) FROM ({DIM_NEIGHBOURHOOD_SQL}))
+UNION ALL SELECT 'dim_property', (SELECT count(*) FROM ({DIM_PROPERTY_SQL}))
+UNION ALL SELECT 'fact_listings', (SELECT count(*) FROM ({FACT_LISTINGS_SQL}))
+"""
