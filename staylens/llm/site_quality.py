@@ -115,8 +115,9 @@ def posteriors(evidence: DataFrame) -> DataFrame:
     joined = sections.join(sites, F.col("_site").eqNullSafe(F.col("_s")))
     worth = spread(joined, F.col("_site_good"))
     good = (F.col("_sum") + worth * F.col("_site_good")) / (F.col("_n") + worth)
-    return joined.select("_site", "_section", (_log_odds(F.least(F.greatest(good, F.lit(1e-3)), F.lit(1 - 1e-3)))
-                                               - float(np.log(total / (1 - total)))).alias("_shift"))
+    shift = _log_odds(F.least(F.greatest(good, F.lit(1e-3)), F.lit(1 - 1e-3))) - float(np.log(total / (1 - total)))
+    # Stored, so that joining it to documents broadcasts it while it is small and can split a hot site when not
+    return store(joined.select("_site", "_section", shift.alias("_shift")), "section-shifts")
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
