@@ -68,7 +68,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     hashed = store(marked.select("_id", "_maybe", (full if digest else F.when(F.col("_maybe"), full)).alias("_hash")),
                    "text-hashes")
     survivors = hashed.where("_maybe")
-    grouped = (survivors.join(_copies(survivors), F.col("_hash") == F.col("_same"), "left")
+    copies = store(_copies(survivors), "copies")  # as files, so that the join can split a hot group
+    grouped = (survivors.join(copies, F.col("_hash") == F.col("_same"), "left")
                .select("_id", "_hash", "_keep", "_size"))
     single = hashed.where("not _maybe").select("_id", "_hash", F.lit(None).cast(docs.schema[id_col].dataType).alias("_keep"),
                                                F.lit(None).cast("long").alias("_size"))

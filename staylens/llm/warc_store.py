@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from staylens.llm.membership import flag_possible
 from staylens.llm.storage import store
 
-RANGES = 4_096
+RANGES = 16_384
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "shard int, file string, records long, bytes long"
 RECORD = "record_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
