@@ -3,46 +3,39 @@ distributions.
 
 They are applied to aggregated statistics (a handful of numbers per test or
 per group), never to data rows, so plain Python floats are enough. The
-incomplete beta function uses the standard continued fraction evaluated by
-the modified Lentz method.
+incomplete beta function uses its continued fraction.
 """
 
 from __future__ import annotations
 
 import math
 
-_EPS = 1e-16
-_TINY = 1e-300
-
 
 def norm_sf(z: float) -> float:
     """Upper tail P(Z > z) of the standard normal."""
     return 0.5 * math.erfc(z / math.sqrt(2.0))
 
 
-def _beta_cf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """The continued fraction 1 + d1/(1 + d2/(1 + ...)) of DLMF 8.17.22.
+
+    It is evaluated from its tail, at twice the depth each time, until the
+    value no longer changes.
+    """
+    def term(k: int) -> float:
+        m = k // 2
+        if k % 2:
+            return -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        return m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+
+    depth, before = 16, math.inf
+    while True:
+        value = 1.0
+        for k in range(depth, 0, -1):
+            value = 1.0 + term(k) / value
+        if abs(value - before) <= 1e-15 * abs(value) or depth > 1_000_000:
+            return value
+        depth, before = 2 * depth, value
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -54,8 +47,8 @@ def betainc(a: float, b: float, x: float) -> float:
     log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
                  + a * math.log(x) + b * math.log1p(-x))
     if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_cf(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_cf(b, a, 1.0 - x) / b
+        return math.exp(log_front) / (a * _beta_fraction(a, b, x))
+    return 1.0 - math.exp(log_front) / (b * _beta_fraction(b, a, 1.0 - x))
 
 
 def t_sf_two_sided(t: float, df: float) -> float:

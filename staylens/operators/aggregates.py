@@ -2,16 +2,18 @@
 
 All of them are grouped or global aggregations with partial (map-side)
 aggregation. Where a per-row value must meet a per-group statistic the
-statistic table is attached with a size-checked broadcast join.
+statistic table is joined to it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import round_half_away
-from staylens.operators.joins import join_small
 
 
 def ranked(df: DataFrame, *order: Column, k: int | None = None, name: str = "rank") -> DataFrame:
@@ -53,47 +55,50 @@ def price_summary(df: DataFrame, col: str = "price_clean", digits: int = 2) -> D
     )
 
 
-def box_stats(df: DataFrame, value: str, by: str, whisker: float = 1.5) -> DataFrame:
-    """Per group: n, quartiles, whiskers at the last values inside the fences, outliers."""
+def box_stats(df: DataFrame, value: str, *by: str, whisker: float = 1.5) -> DataFrame:
+    """Per group: n, quartiles, whiskers at the last values inside the fences, outliers.
+
+    Groups are keyed by one or more columns; a null key is a group of its own.
+    """
     v = F.col(value)
-    rows = df.filter(v.isNotNull()).select(by, value)
-    quart = rows.groupBy(by).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.percentile(v, F.lit(0.25)).alias("q1"),
-        F.percentile(v, F.lit(0.5)).alias("median"),
-        F.percentile(v, F.lit(0.75)).alias("q3"),
+    rows = df.filter(v.isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("times"))
+    quart = rows.groupBy(*by).agg(
+        F.sum("times").cast("bigint").alias("n"),
+        F.percentile(v, F.lit(0.25), F.col("times")).alias("q1"),
+        F.percentile(v, F.lit(0.5), F.col("times")).alias("median"),
+        F.percentile(v, F.lit(0.75), F.col("times")).alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
-    fenced = join_small(rows, quart.select(by, "q1", "q3", "iqr"), by, "inner").withColumns({
-        "lo": F.col("q1") - F.lit(whisker) * F.col("iqr"),
-        "hi": F.col("q3") + F.lit(whisker) * F.col("iqr"),
-    })
-    whiskers = fenced.groupBy(by).agg(
+    keys = [F.col(k).alias(f"key_{i}") for i, k in enumerate(by)]
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"key_{i}")) for i, k in enumerate(by)])
+    fences = quart.select(*keys, (F.col("q1") - whisker * F.col("iqr")).alias("lo"), (F.col("q3") + whisker * F.col("iqr")).alias("hi"),
+                          "n", "q1", "median", "q3")
+    return rows.join(fences, same).groupBy(*by, "n", "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("hi"), v)).alias("upper_whisker"),
-        F.count_if((v < F.col("lo")) | (v > F.col("hi"))).cast("bigint").alias("n_outliers"),
-    )
-    return quart.join(whiskers, by, "left").select(
-        by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers")
+        F.coalesce(F.sum(F.when((v < F.col("lo")) | (v > F.col("hi")), F.col("times"))), F.lit(0)).cast("bigint").alias("n_outliers"),
+    ).select(*by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers")
 
 
-def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
+def histogram(df: DataFrame, col: str, bins: int, by: str | None = None) -> DataFrame:
     """Equal-width bins from min to max; the maximum falls in the last bin.
 
     Every bin 1..bins appears, empty ones with n = 0. When min = max all
-    values are in bin 1.
+    values are in bin 1. With ``by``, each of its values has all bins, with the
+    edges of the whole column.
     """
-    spark = df.sparkSession
-    values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    groups = [by] if by else []
+    values = df.select(*groups, F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     bounds = values.select(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
     lo, hi = bounds.getField("lo"), bounds.getField("hi")
     width = (hi - lo) / F.lit(float(bins))
     idx = F.when(width > 0, F.least(F.floor((F.col("v") - lo) / width) + 1, F.lit(bins))).otherwise(1)
-    counts = values.groupBy(idx.cast("int").alias("bin")).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    counts = values.groupBy(*groups, idx.cast("int").alias("bin")).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    each = values.select(by).distinct() if by else df.sparkSession.range(1)
+    frame = each.select(*groups, F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return (
-        frame.join(F.broadcast(counts), "bin", "left")
+        frame.join(counts, [*groups, "bin"], "left")
         .select(
-            "bin",
+            *groups, "bin",
             (lo + (F.col("bin") - 1) * width).alias("bin_lo"),
             F.when(F.col("bin") == bins, hi).otherwise(lo + F.col("bin") * width).alias("bin_hi"),
             F.coalesce(F.col("n"), F.lit(0).cast("bigint")).alias("n"),

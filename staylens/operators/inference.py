@@ -275,27 +275,29 @@ def coefficient_table(fit: OlsFit) -> list[tuple]:
 
 
 def skew_z(skew: float, n: float) -> float:
-    """D'Agostino's normal approximation for the sample skewness."""
-    y = skew * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1 + math.sqrt(2 * (beta2 - 1))
-    delta = 1 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1))
-    y = 1.0 if y == 0 else y
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1))
+    """The sample skewness as a standard normal score (D'Agostino, Biometrika 57, 1970).
+
+    Under normality the skewness follows a Johnson S_U curve, fitted by its
+    variance and kurtosis.
+    """
+    variance = 6 * (n - 2) / ((n + 1) * (n + 3))
+    kurtosis = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w_squared = math.sqrt(2 * kurtosis - 2) - 1
+    return math.asinh(skew * math.sqrt((w_squared - 1) / (2 * variance))) / math.sqrt(math.log(w_squared) / 2)
 
 
 def kurtosis_z(kurt: float, n: float) -> float:
-    """Anscombe and Glynn's normal approximation for the sample kurtosis (not excess)."""
-    e = 3.0 * (n - 1) / (n + 1)
-    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (kurt - e) / math.sqrt(varb2)
-    sqrtbeta1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(
-        (6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + math.sqrt(1 + 4.0 / (sqrtbeta1 ** 2)))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + x * math.sqrt(2 / (a - 4.0))
-    if denom == 0:
+    """The sample kurtosis (3 for a normal) as a standard normal score (Anscombe and Glynn, Biometrika 70, 1983).
+
+    Its distribution is matched in three moments by a shifted inverse
+    chi-squared one, whose cube root is close to normal.
+    """
+    mean = 3 * (n - 1) / (n + 1)
+    deviation = math.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 3) * (n + 5))) / (n + 1)
+    lean = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + 8 / lean * (2 / lean + math.hypot(1, 2 / lean))
+    stretch = 1 + (kurt - mean) / deviation * math.sqrt(2 / (freedom - 4))
+    if stretch == 0:
         return float("nan")
-    term2 = math.copysign(1.0, denom) * ((1 - 2.0 / a) / abs(denom)) ** (1 / 3.0)
-    return (term1 - term2) / math.sqrt(2 / (9.0 * a))
+    spread = 2 / (9 * freedom)
+    return (1 - spread - math.cbrt((1 - 2 / freedom) / stretch)) / math.sqrt(spread)

@@ -1,34 +1,19 @@
-"""Join helpers.
-
-Group statistics (per room type, per neighbourhood, ...) are attached to every
-row of a large table. A shuffle join on such a key puts every row of a hot
-group into one task, so the statistics side is broadcast instead - but only
-after its row count has been checked. Beyond the limit a plain join is used
-and adaptive execution splits skewed partitions.
-"""
+"""Join helpers."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest statistics table that is broadcast; a few columns per row keep this
-# well under the broadcast size limits of a default cluster.
-BROADCAST_ROW_LIMIT = 2_000_000
 
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
+    """Attach a table of group statistics to every row.
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
-               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``small`` onto ``big``, broadcasting it when its size is proven small."""
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n = small.count()
-    if n <= max_rows:
-        return big.join(F.broadcast(small), on, how)
+    Nothing is cached or forced: adaptive execution broadcasts the statistics
+    when their measured size allows it and otherwise splits hot groups.
+    """
     return big.join(small, on, how)
 
 
-def semi_join_small(big: DataFrame, keys: DataFrame, on, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def semi_join_small(big: DataFrame, keys: DataFrame, on) -> DataFrame:
     """Keep rows of ``big`` whose key occurs in ``keys`` (an uncorrelated IN)."""
-    return join_small(big, keys.select(on if isinstance(on, list) else [on]).distinct(),
-                      on, "left_semi", max_rows)
+    return join_small(big, keys.select(on if isinstance(on, list) else [on]).distinct(), on, "left_semi")

@@ -71,9 +71,9 @@ def occupancy_by_room_type(spark: SparkSession, base: str) -> DataFrame:
         "rank", "room_type", "avg_occupancy_pct")
 
 
-def selection_summary(spark: SparkSession, base: str, room_types: list[str] | None = None,
+def selected_listings(spark: SparkSession, base: str, room_types: list[str] | None = None,
                       neighbourhoods: list[str] | None = None, default_top: int = 5) -> DataFrame:
-    """Price summary per room type for chosen room types and neighbourhoods.
+    """Unflagged listings of chosen room types and neighbourhoods.
 
     Choices are matched literally with ``isin``; an empty list selects
     nothing. By default every room type and the ``default_top`` largest
@@ -88,16 +88,64 @@ def selection_summary(spark: SparkSession, base: str, room_types: list[str] | No
     if neighbourhoods is None:
         top = A.ranked(A.counts_by(priced.filter(F.col(NBHD).isNotNull()), NBHD),
                        F.col("n").desc(), F.col(NBHD).asc(), k=default_top)
-        rows = semi_join_small(rows, top.select(NBHD), NBHD)
-    else:
-        rows = rows.filter(F.col(NBHD).isin(list(neighbourhoods)))
-    return rows.groupBy("room_type").agg(
+        return semi_join_small(rows, top.select(NBHD), NBHD)
+    return rows.filter(F.col(NBHD).isin(list(neighbourhoods)))
+
+
+def selection_summary(spark: SparkSession, base: str, **choices) -> DataFrame:
+    """Price summary per room type for the choices that ``selected_listings`` takes."""
+    return selected_listings(spark, base, **choices).groupBy("room_type").agg(
         round_half_away(F.median("price_clean"), 2).alias("median_price"),
         round_half_away(F.avg("price_clean"), 2).alias("mean_price"),
         F.count("price_clean").cast("bigint").alias("n_priced"),
     )
 
 
+def selection_price_histogram(spark: SparkSession, base: str, bins: int = 40, **choices) -> DataFrame:
+    """Prices of the chosen listings in equal-width bins that all room types share."""
+    return A.histogram(selected_listings(spark, base, **choices), "price_clean", bins, by="room_type")
+
+
+def selection_price_boxes(spark: SparkSession, base: str, **choices) -> DataFrame:
+    """Box-plot figures of the chosen listings' prices per neighbourhood and room type."""
+    rows = selected_listings(spark, base, **choices).select(F.col(NBHD).alias("neighbourhood"), "room_type", "price_clean")
+    return A.box_stats(rows, "price_clean", "neighbourhood", "room_type")
+
+
+def room_type_choices(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct room types in code point order, as a filter offers them."""
+    types = Snapshot(spark, base).listings.select("room_type").distinct()
+    return A.ranked(types, F.col("room_type").asc()).select(F.col("rank").alias("position"), "room_type")
+
+
+def highest_valid_prices(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    """The dearest listings that the artifact cut let through."""
+    rows = A.ranked(valid(Snapshot(spark, base).clean), F.col("price_clean").desc(), F.col("id").asc(), k=n)
+    return rows.select("rank", F.col("id").alias("listing_id"), F.col("price_clean").alias("price"), "accommodates", "bedrooms",
+                       (F.col("room_type") == "Hotel room").alias("is_hotel_room"))
+
+
+PORTFOLIO_BANDS = ["single", "2-5", "6-20", "more"]
+
+
+def host_portfolio_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Listings, mean valid price and mean occupancy by how many listings a host holds.
+
+    Listings are summed per host first, so the host table meets one row per host.
+    """
+    valid_price = F.when(~F.col("price_likely_artifact"), F.col("price_clean"))
+    hosts = Snapshot(spark, base).priced_with_occupancy().groupBy("host_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(valid_price).alias("price"), F.count(valid_price).alias("priced"),
+        F.sum("occupancy_rate_pct").alias("occupancy"), F.count("occupancy_rate_pct").alias("counted"))
+    band = F.when(F.col("n") == 1, "single").when(F.col("n") <= 5, "2-5").when(F.col("n") <= 20, "6-20").otherwise("more")
+    sums = hosts.groupBy(band.alias("segment")).agg(
+        F.count("host_id").alias("hosts"), *[F.sum(c).alias(c) for c in ("n", "price", "priced", "occupancy", "counted")])
+    bands = spark.createDataFrame([(b,) for b in PORTFOLIO_BANDS], "segment string")
+    return bands.join(sums, "segment", "left").select(
+        "segment", F.coalesce("hosts", F.lit(0)).cast("bigint").alias("n_hosts"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n_listings"),
+        F.try_divide("price", "priced").alias("mean_price"), F.try_divide("occupancy", "counted").alias("mean_occupancy_pct"))
+
+
 def top_neighbourhoods_by_median_price(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     dim = neighbourhood_dimension(Snapshot(spark, base).priced)
     return A.ranked(dim, F.col("neighbourhood_median_price").desc_nulls_last(),
@@ -219,6 +267,19 @@ def monthly_booking_rate(spark: SparkSession, base: str) -> DataFrame:
         "year_month", "total_days", "booked_days", "booked_pct")
 
 
+def calendar_price_free_availability(spark: SparkSession, base: str) -> DataFrame:
+    """Open and blocked days ahead per neighbourhood and month.
+
+    Days are counted per listing and month before the neighbourhood is joined.
+    """
+    snap = Snapshot(spark, base)
+    months = snap.calendar.groupBy("listing_id", F.date_format("date", "yyyy-MM").alias("year_month")).agg(
+        F.count_if(F.col("available") == "t").alias("open"), F.count_if(F.col("available") == "f").alias("blocked"))
+    homes = snap.listings.select(F.col("id").alias("listing_id"), F.col(NBHD).alias("neighbourhood"))
+    return months.join(homes, "listing_id", "left").groupBy("neighbourhood", "year_month").agg(
+        F.sum("open").cast("bigint").alias("open_days"), F.sum("blocked").cast("bigint").alias("blocked_days"))
+
+
 def monthly_min_nights(spark: SparkSession, base: str) -> DataFrame:
     return G.monthly_calendar(Snapshot(spark, base).calendar).select("year_month", "avg_min_nights")
 
@@ -558,3 +619,62 @@ SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + (g.bin - 1) * b.w AS bin_lo,
        coalesce(c.n, 0) AS n
 FROM range(1, 51) AS g(bin) CROSS JOIN b LEFT JOIN c ON c.bin = g.bin
 """
+
+SELECTED_PRICES_SQL = PRICED_LISTINGS_SQL + """
+, s AS (
+  SELECT neighbourhood_cleansed AS neighbourhood, room_type, price_clean AS x FROM f
+  WHERE NOT flagged AND room_type IS NOT NULL AND price_clean IS NOT NULL AND neighbourhood_cleansed IN (
+    SELECT neighbourhood_cleansed FROM f WHERE neighbourhood_cleansed IS NOT NULL
+    GROUP BY neighbourhood_cleansed ORDER BY count(*) DESC, neighbourhood_cleansed LIMIT 5)
+)
+"""
+
+SELECTION_PRICE_HISTOGRAM_SQL = SELECTED_PRICES_SQL + """
+, b AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 40.0 AS w FROM s)
+, c AS (
+  SELECT room_type, CASE WHEN w > 0 THEN least(floor((x - lo) / w) + 1, 40) ELSE 1 END AS bin, count(*) AS n
+  FROM s, b GROUP BY ALL
+)
+SELECT t.room_type, CAST(g.bin AS INTEGER) AS bin, b.lo + (g.bin - 1) * b.w AS bin_lo,
+       CASE WHEN g.bin = 40 THEN b.hi ELSE b.lo + g.bin * b.w END AS bin_hi, coalesce(c.n, 0) AS n
+FROM (SELECT DISTINCT room_type FROM s) t CROSS JOIN range(1, 41) AS g(bin) CROSS JOIN b
+LEFT JOIN c ON c.bin = g.bin AND c.room_type = t.room_type
+"""
+
+SELECTION_PRICE_BOXES_SQL = SELECTED_PRICES_SQL + """
+, q AS (
+  SELECT neighbourhood, room_type, count(*) AS n, quantile_cont(x, 0.25) AS q1, median(x) AS median, quantile_cont(x, 0.75) AS q3
+  FROM s GROUP BY ALL
+)
+SELECT neighbourhood, room_type, n, q1, median, q3,
+       min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS lower_whisker, max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM s JOIN q USING (neighbourhood, room_type) GROUP BY neighbourhood, room_type, n, q1, median, q3
+"""
+
+ROOM_TYPE_CHOICES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY room_type) AS INTEGER) AS position, room_type FROM (SELECT DISTINCT room_type FROM listings)
+"""
+
+HIGHEST_VALID_PRICES_SQL = PRICED_LISTINGS_SQL + """
+, beds AS (SELECT room_type, median(bedrooms) AS typical FROM listings GROUP BY room_type)
+SELECT CAST(row_number() OVER (ORDER BY price_clean DESC, id) AS INTEGER) AS rank, id AS listing_id, price_clean AS price, accommodates,
+       coalesce(f.bedrooms, typical) AS bedrooms, f.room_type = 'Hotel room' AS is_hotel_room
+FROM f LEFT JOIN beds ON f.room_type IS NOT DISTINCT FROM beds.room_type
+WHERE price_clean IS NOT NULL AND NOT flagged ORDER BY 1 LIMIT 5
+"""
+
+HOST_PORTFOLIO_SEGMENTS_SQL = PRICED_LISTINGS_SQL + """
+, o AS (SELECT listing_id, round(100.0 * count(*) FILTER (WHERE available = 'f') / count(*), 2) AS pct FROM calendar GROUP BY listing_id)
+, h AS (SELECT *, count(*) OVER (PARTITION BY host_id) AS size FROM f LEFT JOIN o ON f.id = o.listing_id)
+SELECT b.segment, count(DISTINCT host_id) AS n_hosts, count(host_id) AS n_listings,
+       avg(price_clean) FILTER (WHERE NOT flagged) AS mean_price, avg(pct) AS mean_occupancy_pct
+FROM (VALUES ('single', 1, 1), ('2-5', 2, 5), ('6-20', 6, 20), ('more', 21, 1000000000)) AS b(segment, low, high)
+LEFT JOIN h ON size BETWEEN low AND high GROUP BY b.segment
+"""
+
+CALENDAR_PRICE_FREE_AVAILABILITY_SQL = """
+SELECT neighbourhood_cleansed AS neighbourhood, strftime(date, '%Y-%m') AS year_month,
+       count(*) FILTER (WHERE available = 't') AS open_days, count(*) FILTER (WHERE available = 'f') AS blocked_days
+FROM calendar LEFT JOIN listings ON listing_id = listings.id GROUP BY ALL
+"""

@@ -97,7 +97,7 @@ def hypothesis_suite(spark: SparkSession, base: str) -> DataFrame:
         results = list(pool.map(lambda f: f(spark, base).collect(), parts))
     rows = [r for part in results for r in part]
     out = spark.createDataFrame(rows, TEST_SCHEMA)
-    return write_stage(out.coalesce(1), spark, "hypothesis_test_results")
+    return write_stage(out.coalesce(1), spark, "hypothesis_test_results", base)
 
 
 def _t_quantiles(p: pd.Series, dof: pd.Series) -> pd.Series:

@@ -21,7 +21,7 @@ from staylens.operators import features as FE
 from staylens.operators import prediction as PR
 from staylens.plans.base import Snapshot, report
 from staylens.plans.explore import host_dimension
-from staylens.sources.tables import stage_root, write_stage
+from staylens.sources.tables import read_stage, stage_path, write_stage
 
 log = logging.getLogger("staylens")
 
@@ -33,10 +33,10 @@ def write_features(spark: SparkSession, base: str) -> tuple[DataFrame, FE.Featur
     """Build the feature table, write it and its levels as stages, report has_reviews counts."""
     snap = Snapshot(spark, base)
     feats, levels = FE.build_features(snap.master, host_dimension(snap.listings))
-    stored = write_stage(feats, spark, "ml_features")
+    stored = write_stage(feats, spark, "ml_features", base)
     meta = json.dumps({"room_types": levels.room_types, "property_types": levels.property_types})
     spark.createDataFrame([(meta,)], "levels string").coalesce(1).write.mode("overwrite").text(
-        f"{stage_root(spark)}/stages/ml_features_levels")
+        stage_path(spark, "ml_features_levels", base))
     counts = {str(r[0]): r[1] for r in stored.groupBy("has_reviews").count().collect()}
     report("build_features has_reviews", counts)
     return stored, levels
@@ -100,10 +100,10 @@ def cross_validated_mae(spark: SparkSession, base: str, folds: int = 5) -> DataF
 
 
 def _fingerprint(split: DataFrame, base: str) -> str:
-    r = split.agg(F.count(F.lit(1)), F.sum("label"),
-                  F.sum(F.aggregate("features", F.lit(0.0), lambda a, x: a + x)),
-                  F.sum(F.when(F.col("split") == "test", F.col("listing_id") % 1000003))).first()
-    return hashlib.sha1(json.dumps([base] + [str(v) for v in r]).encode()).hexdigest()
+    """Names the rows, their split and the model settings; the order and partitioning of rows don't matter."""
+    row = F.xxhash64("listing_id", "split", "label", "features", "feature_names")
+    r = split.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1 << 31)))).first()
+    return hashlib.sha1(json.dumps([base, *r, PR.settings()]).encode()).hexdigest()
 
 
 def fit_and_compare(spark: SparkSession, split: DataFrame, with_cv: bool) -> tuple[DataFrame, dict, str]:
@@ -152,7 +152,7 @@ def train_price_models(spark: SparkSession, base: str) -> DataFrame:
     names = split.select("feature_names").first()[0]
     _save_best(spark, models, best, names, _fingerprint(split, base))
     report("train_price_models", {"best": best})
-    return write_stage(table.coalesce(1), spark, "model_comparison")
+    return write_stage(table.coalesce(1), spark, "model_comparison", base)
 
 
 def best_model(spark: SparkSession, base: str):
@@ -192,8 +192,7 @@ def score_frame(model, names: list[str], rows: DataFrame) -> DataFrame:
 
 def score_listings(spark: SparkSession, base: str) -> DataFrame:
     model, _, names, _ = best_model(spark, base)
-    from staylens.sources.tables import read_stage
-    return score_frame(model, names, read_stage(spark, "ml_features"))
+    return score_frame(model, names, read_stage(spark, "ml_features", base))
 
 
 def feature_attributions(spark: SparkSession, base: str) -> DataFrame:

@@ -42,7 +42,7 @@ def write_clean_listings(spark: SparkSession, base: str) -> DataFrame:
         price_missing=F.count_if(F.col("price_missing")),
         flagged=F.count_if(F.col("price_likely_artifact")),
     )
-    stored = write_stage(clean, spark, "listings_clean")
+    stored = write_stage(clean, spark, "listings_clean", base)
     m = obs.get
     rows = max(m["rows"], 1)
     report("clean_listings", {**m, "pct_price_missing": round(100.0 * m["price_missing"] / rows, 2),
@@ -55,7 +55,7 @@ def clean_listings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_calendar_occupancy(spark: SparkSession, base: str) -> DataFrame:
-    return write_stage(Snapshot(spark, base).occupancy, spark, "calendar_occupancy")
+    return write_stage(Snapshot(spark, base).occupancy, spark, "calendar_occupancy", base)
 
 
 def calendar_occupancy(spark: SparkSession, base: str) -> DataFrame:
@@ -63,10 +63,10 @@ def calendar_occupancy(spark: SparkSession, base: str) -> DataFrame:
     return write_calendar_occupancy(spark, base).select(*OCCUPANCY_COLUMNS)
 
 
-def write_master(spark: SparkSession, clean: DataFrame, occupancy: DataFrame) -> DataFrame:
+def write_master(spark: SparkSession, base: str, clean: DataFrame, occupancy: DataFrame) -> DataFrame:
     master, obs = observed(warehouse.enrich_listings(clean, occupancy), "enrich_listings",
                            without_calendar=F.count_if(F.col("listing_id").isNull()))
-    stored = write_stage(master, spark, "listings_master")
+    stored = write_stage(master, spark, "listings_master", base)
     report("enrich_listings", obs.get)
     return stored
 
@@ -74,7 +74,7 @@ def write_master(spark: SparkSession, clean: DataFrame, occupancy: DataFrame) ->
 def enrich_listings(spark: SparkSession, base: str) -> DataFrame:
     """The listing master table, written as the listings_master stage."""
     snap = Snapshot(spark, base)
-    return write_master(spark, snap.clean, snap.occupancy).select(*MASTER_COLUMNS)
+    return write_master(spark, base, snap.clean, snap.occupancy).select(*MASTER_COLUMNS)
 
 
 def publish_star(master: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def publish_star(master: DataFrame) -> DataFrame:
 def build_star_schema(spark: SparkSession, base: str) -> DataFrame:
     """Build the master once (as a stage), publish the star tables, return their row counts."""
     snap = Snapshot(spark, base)
-    master = write_stage(snap.master, spark, "listings_master")
+    master = write_stage(snap.master, spark, "listings_master", base)
     return publish_star(master)
 
 
@@ -98,7 +98,7 @@ def refresh_warehouse(spark: SparkSession, base: str) -> DataFrame:
     """Raw files to published star schema; every stage is fully replaced."""
     clean = write_clean_listings(spark, base)
     occupancy = write_calendar_occupancy(spark, base)
-    master = write_master(spark, clean, occupancy)
+    master = write_master(spark, base, clean, occupancy)
     return publish_star(master)
 
 

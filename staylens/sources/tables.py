@@ -13,6 +13,7 @@ under ``spark.sql.warehouse.dir`` - all shared locations on a cluster.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 
@@ -59,30 +60,37 @@ def stage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def stage_path(spark: SparkSession, name: str) -> str:
-    return f"{stage_root(spark)}/stages/{name}"
+def stage_path(spark: SparkSession, name: str, source: str) -> str:
+    """The stage's folder; each ``source`` (a snapshot folder) has its own."""
+    return f"{stage_root(spark)}/stages/{name}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def write_stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Overwrite the Parquet stage ``name`` and return it read back.
+def write_stage(df: DataFrame, spark: SparkSession, name: str, source: str) -> DataFrame:
+    """Overwrite the Parquet stage ``name`` of ``source`` and return it read back.
 
     Reading back means later steps start from stored files rather than the
     whole upstream plan, so a lost executor recomputes from the stage.
     """
-    path = stage_path(spark, name)
+    path = stage_path(spark, name, source)
     df.write.mode("overwrite").parquet(path)
     log.info("wrote stage %s at %s", name, path)
     return spark.read.parquet(path)
 
 
-def read_stage(spark: SparkSession, name: str) -> DataFrame:
-    return spark.read.parquet(stage_path(spark, name))
+def read_stage(spark: SparkSession, name: str, source: str) -> DataFrame:
+    return spark.read.parquet(stage_path(spark, name, source))
 
 
 def publish_table(df: DataFrame, name: str) -> DataFrame:
-    """Create or replace the catalog table ``name`` and return it."""
+    """Create or replace the catalog table ``name`` and return it.
+
+    The files lie at an explicit path under the stage root. A session whose
+    catalog does not know the table yet, after a restart or a stop halfway,
+    can therefore replace them.
+    """
     spark = df.sparkSession
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    path = f"{stage_root(spark)}/tables/{name}"
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
     return spark.table(name)
 
 

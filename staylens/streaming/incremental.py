@@ -6,15 +6,17 @@ rows already seen - still counts. Each micro-batch's changed totals are
 written under ``updates/batch_id=<n>``, replacing that folder when a batch is
 replayed after a restart, and the checkpoint records which input files were
 consumed; together a stop at any point neither loses nor double-counts rows.
-The current table is the latest total per key across the update folders.
+The current table, the latest total per key, is written after each run.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.sources.tables import stage_root
@@ -62,10 +64,21 @@ def run_update_stream(aggregated: DataFrame, out_dir: str, name: str, available_
 
 
 def latest_totals(spark: SparkSession, out_dir: str, key: str, schema: str) -> DataFrame:
-    """The latest written total of every key across the update folders."""
+    """Write the latest total of every key as the current table and return it.
+
+    Each call writes a folder of its own, named by the last batch, so results
+    read earlier stay whole. Before the first batch the
+    table is empty; any other read error is raised.
+    """
     try:
         updates = spark.read.parquet(f"{out_dir}/updates")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    latest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
-    return updates.withColumn("__r", F.row_number().over(latest)).filter("__r = 1").drop("__r", "batch_id")
+    last = updates.agg(F.max("batch_id")).first()[0]
+    current = (updates.groupBy(key).agg(F.max_by(F.struct(*[c for c in updates.columns if c not in (key, "batch_id")]), "batch_id").alias("latest"))
+               .select(key, "latest.*"))
+    path = f"{out_dir}/current/batch-{last}-{uuid.uuid4().hex[:8]}"
+    current.write.parquet(path)
+    return spark.read.parquet(path)
