@@ -192,12 +192,15 @@ def row_attributions(model, rows: DataFrame, features: str = "features") -> Data
         run, "listing_id bigint, shap array<double>, base_value double")
 
 
-def attribution_ranking(model, rows: DataFrame, names: list[str]) -> DataFrame:
-    """Features ranked by mean absolute attribution over the rows."""
-    per_row = row_attributions(model, rows)
-    exploded = per_row.select(F.posexplode("shap").alias("i", "v"))
-    agg = exploded.groupBy("i").agg(F.avg(F.abs("v")).alias("mean_abs_contribution"))
+def attribution_table(per_row: DataFrame, names: list[str]) -> DataFrame:
+    """One row per listing and feature from ``row_attributions``' result.
+
+    ``rank`` orders the features by their mean absolute attribution over all rows.
+    """
     name_of = F.array(*[F.lit(n) for n in names])
-    named = agg.select(F.element_at(name_of, F.col("i") + 1).alias("feature"), "mean_abs_contribution")
-    return ranked(named, F.col("mean_abs_contribution").desc(), F.col("feature").asc()).select(
-        "rank", "feature", "mean_abs_contribution")
+    values = per_row.select("listing_id", "base_value", F.posexplode("shap").alias("i", "attribution")).select(
+        "listing_id", F.element_at(name_of, F.col("i") + 1).alias("feature"), "attribution", "base_value")
+    means = values.groupBy("feature").agg(F.avg(F.abs("attribution")).alias("mean_abs_contribution"))
+    order = ranked(means, F.col("mean_abs_contribution").desc(), F.col("feature").asc())
+    return values.join(order, "feature").select(
+        "listing_id", "rank", "feature", "attribution", "base_value", "mean_abs_contribution")

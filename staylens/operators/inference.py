@@ -81,7 +81,8 @@ def mann_whitney_cohens_d(df: DataFrame, value: str, first: Column, alternative:
 
     ``first`` is true for group 1, false for group 2 and null to leave a row
     out. ``weight`` optionally says how many times a row counts, so callers
-    can pre-aggregate repeated values before a join.
+    can pre-aggregate repeated values before a join. The rows are read once;
+    ranks, means and deviations come from the counts per distinct value.
     """
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     rows = df.select(F.col(value).cast("double").alias("v"), first.alias("g"), w.alias("w")).filter(
@@ -89,31 +90,22 @@ def mann_whitney_cohens_d(df: DataFrame, value: str, first: Column, alternative:
     counts = rows.groupBy("v").agg(
         F.coalesce(F.sum(F.when(F.col("g"), F.col("w"))), F.lit(0.0)).alias("c1"),
         F.coalesce(F.sum(F.when(~F.col("g"), F.col("w"))), F.lit(0.0)).alias("c2"),
-    ).withColumn("t", F.col("c1") + F.col("c2"))
-    ranked = values_below(counts, "v", "t")
-    r = ranked.agg(
-        F.sum("c1").alias("n1"), F.sum("c2").alias("n2"),
-        F.sum(F.col("c1") * (F.col("below") + (F.col("t") + 1.0) / 2.0)).alias("r1"),
-        F.sum(F.pow(F.col("t"), 3) - F.col("t")).alias("ties"),
-    ).first()
-    if weight:
-        g1, g2 = F.col("g"), ~F.col("g")
-        s = rows.agg(*[F.sum(F.when(g, F.col("w") * F.pow(F.col("v"), k))).alias(f"{name}{k}")
-                       for name, g in (("a", g1), ("b", g2)) for k in (1, 2)]).first()
-        m = {}
-        for name, nn, key in (("1", r["n1"], "a"), ("2", r["n2"], "b")):
-            nn = nn or 0.0
-            m["m" + name] = s[f"{key}1"] / nn if nn else None
-            m["s" + name] = (s[f"{key}2"] - s[f"{key}1"] ** 2 / nn) / (nn - 1) if nn and nn > 1 else None
-    else:
-        m = rows.agg(
-            F.avg(F.when(F.col("g"), F.col("v"))).alias("m1"), F.avg(F.when(~F.col("g"), F.col("v"))).alias("m2"),
-            F.var_samp(F.when(F.col("g"), F.col("v"))).alias("s1"),
-            F.var_samp(F.when(~F.col("g"), F.col("v"))).alias("s2"),
-        ).first().asDict()
-    n1, n2 = (r["n1"] or 0.0), (r["n2"] or 0.0)
-    if n1 == 0 or n2 == 0:
-        return TestResult(None, None, None)
+    ).withColumn("t", F.col("c1") + F.col("c2")).cache()
+    v = F.col("v")
+    try:
+        r = values_below(counts, "v", "t").agg(
+            F.sum("c1").alias("n1"), F.sum("c2").alias("n2"),
+            F.sum(F.col("c1") * (F.col("below") + (F.col("t") + 1.0) / 2.0)).alias("r1"),
+            F.sum(F.pow(F.col("t"), 3) - F.col("t")).alias("ties"),
+            F.sum(F.col("c1") * v).alias("v1"), F.sum(F.col("c2") * v).alias("v2"),
+        ).first()
+        n1, n2 = (r["n1"] or 0.0), (r["n2"] or 0.0)
+        if n1 == 0 or n2 == 0:
+            return TestResult(None, None, None)
+        m1, m2 = r["v1"] / n1, r["v2"] / n2
+        squares = counts.agg(F.sum(F.col("c1") * F.pow(v - m1, 2)) + F.sum(F.col("c2") * F.pow(v - m2, 2))).first()[0]
+    finally:
+        counts.unpersist()
     n = n1 + n2
     u1 = r["r1"] - n1 * (n1 + 1.0) / 2.0
     mu = n1 * n2 / 2.0
@@ -127,9 +119,8 @@ def mann_whitney_cohens_d(df: DataFrame, value: str, first: Column, alternative:
         big = max(u1, n1 * n2 - u1)
         p = min(1.0, 2.0 * D.norm_sf((big - mu - 0.5) / sigma)) if sigma == sigma else None
     d = None
-    if n1 + n2 > 2 and m["s1"] is not None and m["s2"] is not None:
-        pooled = ((n1 - 1) * m["s1"] + (n2 - 1) * m["s2"]) / (n1 + n2 - 2)
-        d = (m["m1"] - m["m2"]) / math.sqrt(pooled) if pooled > 0 else None
+    if n1 > 1 and n2 > 1 and squares > 0:
+        d = (m1 - m2) / math.sqrt(squares / (n - 2))
     return TestResult(float(u1), _none_if_nan(p), _none_if_nan(d))
 
 

@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.operators.attribution import attribution_table, row_attributions
 from staylens.functions.columns import round_half_away
 from staylens.operators import features as FE
 from staylens.operators import prediction as PR
@@ -103,13 +104,13 @@ def _fingerprint(split: DataFrame, base: str) -> str:
     """Names the rows, their split and the model settings; the order and partitioning of rows don't matter."""
     row = F.xxhash64("listing_id", "split", "label", "features", "feature_names")
     r = split.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1 << 31)))).first()
-    return hashlib.sha1(json.dumps([base, *r, PR.settings()]).encode()).hexdigest()
+    return hashlib.sha1(json.dumps([base, *r, PR.settings(), SAVED_MODELS]).encode()).hexdigest()
 
 
-def fit_and_compare(spark: SparkSession, split: DataFrame, with_cv: bool) -> tuple[DataFrame, dict, str]:
+def fit_and_compare(spark: SparkSession, split: DataFrame, with_cv: bool) -> tuple[DataFrame, dict, list[str]]:
     """Fit the three models on train rows and measure them on test rows.
 
-    Returns the comparison table, the fitted models and the best model's name.
+    Returns the comparison table, the fitted models and their names, best first.
     """
     train = _train(split).cache()
     test = split.filter(F.col("split") == "test").withColumn("actual_price", F.expm1("label")).cache()
@@ -132,15 +133,19 @@ def fit_and_compare(spark: SparkSession, split: DataFrame, with_cv: bool) -> tup
         round_half_away("mape", 1).alias("test_mape_pct"), round_half_away("cv", 2).alias("cv_mae"),
         round_half_away((linear_mae - mae) / linear_mae * F.lit(100.0), 1).alias("pct_improvement_vs_linear"),
     )
-    best = min(rows, key=lambda r: (r[1], MODEL_ORDER.index(r[0])))[0]
-    return out, models, best
+    order = [r[0] for r in sorted(rows, key=lambda r: (r[1], MODEL_ORDER.index(r[0])))]
+    return out, models, order
 
 
 MODEL_ORDER = PR.MODEL_NAMES
+# Kept after a comparison: the best model, and the best tree model for attributions.
+SAVED_MODELS = ["best_tree", "best"]
 
 
-def _save_best(spark: SparkSession, models: dict, best: str, names: list[str], fingerprint: str) -> None:
-    path = PR.save_model(spark, "best", models[best], best, names)
+def _save_best(spark: SparkSession, models: dict, order: list[str], names: list[str], fingerprint: str) -> None:
+    best_tree = next(name for name in order if name != PR.LINEAR)
+    PR.save_model(spark, "best_tree", models[best_tree], best_tree, names)
+    path = PR.save_model(spark, "best", models[order[0]], order[0], names)
     spark.createDataFrame([(fingerprint,)], "fingerprint string").coalesce(1).write.mode("overwrite").text(
         f"{path}/fingerprint")
 
@@ -148,10 +153,10 @@ def _save_best(spark: SparkSession, models: dict, best: str, names: list[str], f
 def train_price_models(spark: SparkSession, base: str) -> DataFrame:
     """Fit, score, cross-validate and compare the three models; keep the best."""
     split = split_matrix(spark, base).cache()
-    table, models, best = fit_and_compare(spark, split, with_cv=True)
+    table, models, order = fit_and_compare(spark, split, with_cv=True)
     names = split.select("feature_names").first()[0]
-    _save_best(spark, models, best, names, _fingerprint(split, base))
-    report("train_price_models", {"best": best})
+    _save_best(spark, models, order, names, _fingerprint(split, base))
+    report("train_price_models", {"best": order[0]})
     return write_stage(table.coalesce(1), spark, "model_comparison", base)
 
 
@@ -165,9 +170,9 @@ def best_model(spark: SparkSession, base: str):
     except Exception:
         stored = None
     if stored != fp:
-        _, models, best = fit_and_compare(spark, split, with_cv=False)
+        _, models, order = fit_and_compare(spark, split, with_cv=False)
         names = split.select("feature_names").first()[0]
-        _save_best(spark, models, best, names, fp)
+        _save_best(spark, models, order, names, fp)
     model, name, names = PR.load_model(spark, "best")
     return model, name, names, split
 
@@ -196,14 +201,14 @@ def score_listings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_attributions(spark: SparkSession, base: str) -> DataFrame:
-    """Mean absolute tree attribution per feature of the best tree model on the test rows."""
-    from staylens.operators.attribution import attribution_ranking
-    model, name, names, split = best_model(spark, base)
-    if name == PR.LINEAR:
-        log.info("feature_attributions: the linear model is best; attributions are for tree models")
-        return spark.createDataFrame([], "rank int, feature string, mean_abs_contribution double")
-    test = split.filter(F.col("split") == "test")
-    return attribution_ranking(model, test, names)
+    """What each feature adds to the best tree model's log price, for every test row.
+
+    The attributions are stored first, as ranking the features reads them again.
+    """
+    _, _, _, split = best_model(spark, base)
+    model, _, names = PR.load_model(spark, "best_tree")
+    per_row = row_attributions(model, split.filter(F.col("split") == "test"))
+    return attribution_table(write_stage(per_row, spark, "feature_attributions", base), names)
 
 
 # --- reference SQL (DuckDB) stating what the feature table holds ---------------

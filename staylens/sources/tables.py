@@ -65,16 +65,18 @@ def stage_path(spark: SparkSession, name: str, source: str) -> str:
     return f"{stage_root(spark)}/stages/{name}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def write_stage(df: DataFrame, spark: SparkSession, name: str, source: str) -> DataFrame:
+def write_stage(df: DataFrame, spark: SparkSession, name: str, source: str, *folders_by: str) -> DataFrame:
     """Overwrite the Parquet stage ``name`` of ``source`` and return it read back.
 
+    ``folders_by`` names columns whose values get folders of their own.
+
     Reading back means later steps start from stored files rather than the
     whole upstream plan, so a lost executor recomputes from the stage.
     """
     path = stage_path(spark, name, source)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*folders_by).parquet(path)
     log.info("wrote stage %s at %s", name, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_stage(spark: SparkSession, name: str, source: str) -> DataFrame:
