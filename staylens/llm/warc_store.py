@@ -2,7 +2,8 @@
 
 The archive does not depend on partitioning or on the run: records are dealt
 into shards by ranges of their id, chosen from exact byte counts, and sorted
-within them; a shard rolls over to a new file when its compressed size reaches
+within them; a range too large for one shard is dealt over several by a hash of
+its rows; a shard rolls over to a new file when its compressed size reaches
 a limit; headers and digests are made anew from the content.
 
 Files are written under temporary names and renamed when complete. The manifest,
@@ -66,14 +67,21 @@ def record(record_id: int | None, url: str | None, payload: bytes | None, size:
 
 
 def _shards(narrow: DataFrame, shard_bytes: int) -> tuple[DataFrame, Callable[[str], Column]]:
-    """(_range, shard) for ranges of ids, and the expression that gives an id's range."""
+    """(_range, shard, _parts) for ranges of ids, and the expression that gives an id's range.
+
+    Neighbouring small ranges share a shard. A range over ``shard_bytes``, as
+    of rows without an id or of unevenly spread ids, takes ``_parts`` shards from
+    ``shard`` on.
+    """
     ends = narrow.agg(F.min("_id"), F.max("_id")).first()
     low, width = int(ends[0] or 0), (int(ends[1] or 0) - int(ends[0] or 0)) // RANGES + 1
     range_of = lambda i: F.coalesce(F.expr(f"({i} - {low}) div {width}"), F.lit(-1))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # over at most RANGES + 1 rows
     sizes = narrow.groupBy(range_of("_id").alias("_range")).agg(F.sum("_size").alias("_bytes"))
+    last = F.expr(f"cast((_before + _bytes) div {shard_bytes} as int)")
     shards = (sizes.withColumn("_before", F.coalesce(F.sum("_bytes").over(before), F.lit(0)))
-              .select("_range", F.expr(f"cast(_before div {shard_bytes} as int)").alias("shard")))
+              .withColumn("shard", F.expr(f"cast(_before div {shard_bytes} as int)"))
+              .select("_range", "shard", F.when(F.col("_bytes") > shard_bytes, last - F.col("shard") + 1).otherwise(1).alias("_parts")))
     return shards, range_of
 
 
@@ -104,6 +112,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
 
     shards, range_of = _shards(narrow, shard_bytes)
     dealt = (records.withColumn("_own", range_of("_id")).join(F.broadcast(shards), F.col("_own") == F.col("_range"))
+             .withColumn("shard", (F.col("shard") + F.pmod(F.xxhash64("_id", "_url", "_sha1"), F.col("_parts"))).cast("int"))
              .select("shard", *columns).repartition("shard").sortWithinPartitions("shard", "_id", "_url", "_sha1"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -63,3 +63,12 @@ def test_empty_table_and_damage(spark):
         out.write(data[:-100])
     with pytest.raises(Exception, match="ends within a record"):
         read_archive(spark, folder).count()
+
+
+def test_unevenly_spread_ids_take_several_shards(spark):
+    rows = [(None if i % 3 == 0 else i % 150, f"http://a.example/{i}", f"{i} " * 300) for i in range(300)] + [(1 << 60, "far", "away")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    folder = new_folder(spark, "warc-test")
+    shards = write_archive(pages, folder, shard_bytes=20_000).groupBy("shard").sum("records").collect()
+    assert len(shards) > 10 and max(r[1] for r in shards) < 60 and sum(r[1] for r in shards) == 301
+    assert sorted(r["payload"].decode() for r in read_archive(spark, folder).collect()) == sorted(r[2] for r in rows)
