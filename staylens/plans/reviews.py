@@ -1,9 +1,11 @@
-"""Review sentiment jobs: the seeded review sample and its sentiment scores."""
+"""Review text jobs: languages, the seeded review sample and its sentiment scores."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from staylens.functions.languages import language, letters, writing_system
 from staylens.operators import sentiment as SE
 from staylens.plans.base import Snapshot
 
@@ -23,3 +25,17 @@ def score_review_sentiment(spark: SparkSession, base: str, scorer: SE.Scorer | N
     """
     sample = prepare_review_sample(spark, base, n, seed)
     return SE.score_reviews(sample, scorer)
+
+
+def review_language_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Reviews per year, writing system and language, to size what a multilingual sentiment model must handle."""
+    text = F.regexp_replace(F.coalesce("comments", F.lit("")), r"(?i)<br\s*/?>", " ")
+    rows = (Snapshot(spark, base).reviews.select(F.date_format("date", "yyyy").alias("year"), text.alias("text"))
+            .withColumn("letters", letters(F.col("text"))).withColumn("writing_system", writing_system(F.col("letters")))
+            .withColumn("language", language(F.col("text"), F.col("letters"), F.col("writing_system"))))
+    counts = rows.groupBy("year", "writing_system", "language").agg(F.count(F.lit(1)).alias("n_reviews"))
+    of_year = F.sum("n_reviews").over(Window.partitionBy("year"))
+    return counts.withColumns({
+        "share_pct": F.col("n_reviews") * 100 / of_year,
+        "system_share_pct": F.sum("n_reviews").over(Window.partitionBy("year", "writing_system")) * 100 / of_year,
+    })
