@@ -45,8 +45,10 @@ def letters(text: Column) -> Column:
     return F.regexp_replace(text, r"[\P{L}\p{IsCommon}\p{IsInherited}]+", "")
 
 
-def _count(text: Column, script: str) -> Column:
-    return F.length(F.regexp_replace(text, rf"\P{{Is{script}}}+", ""))
+def _commonest(counts: dict[str, Column], fallback: str) -> Column:
+    """The name with the highest count, ties by name; ``fallback`` when all are 0."""
+    ranked = [F.struct((-count).cast("double").alias("n"), F.lit(name).alias("name")) for name, count in counts.items()]
+    return F.array_min(F.array(*ranked, F.struct(F.lit(-0.5).alias("n"), F.lit(fallback).alias("name"))))["name"]
 
 
 def writing_system(own: Column) -> Column:
@@ -55,9 +57,7 @@ def writing_system(own: Column) -> Column:
     Most texts use one script, which one pattern tells. Letters of scripts out
     of everyday use count as 'other'.
     """
-    counts = F.array(*[F.struct((-_count(own, s)).alias("n"), F.lit(s).alias("name")) for s in SCRIPTS])
-    top = F.array_min(counts)
-    system = F.when(top["n"] < 0, top["name"]).otherwise("other")
+    system = _commonest({s: F.length(F.regexp_replace(own, rf"\P{{Is{s}}}+", "")) for s in SCRIPTS}, "other")
     for script in ["Thai", "Cyrillic", "Hangul", "Han", "Latin"]:
         system = F.when(own.rlike(rf"^\p{{Is{script}}}+$"), script).otherwise(system)
     return F.when(F.length(own) > 0, system).otherwise("none")
@@ -71,16 +71,16 @@ def language(text: Column, own: Column, system: Column) -> Column:
     Japanese. The other scripts go to their most common language, apart from
     Cyrillic with Ukrainian letters.
     """
-    words = F.split(F.lower(text), r"[^\p{L}\p{M}]+")
+    def told_by(words: Column) -> Column:
+        return _commonest({code: F.size(F.array_intersect(words, F.array(*[F.lit(w) for w in known.split()])))
+                           for code, known in COMMON_WORDS.items()}, "und")
 
-    def hits(known: str) -> Column:
-        return F.size(F.array_intersect(words, F.array(*[F.lit(w) for w in known.split()])))
-
-    best = F.array_min(F.array(*[F.struct((-hits(known)).alias("n"), F.lit(code).alias("code")) for code, known in COMMON_WORDS.items()]))
+    # an array of one, so that the text is split once for all languages
+    latin = F.get(F.transform(F.array(F.split(F.lower(text), r"[^\p{L}\p{M}]+")), told_by), F.lit(0))
     kana = F.length(F.regexp_replace(own, r"[^\p{IsHiragana}\p{IsKatakana}]+", ""))
     code = F.lit("und")
     for script, name in LANGUAGE_OF_SCRIPT.items():
         code = F.when(system == script, name).otherwise(code)
-    return (F.when(system == "Latin", F.when(best["n"] < 0, best["code"]).otherwise("und"))
+    return (F.when(system == "Latin", latin)
             .when(system == "Han", F.when(kana * 10 >= F.length(own), "ja").otherwise("zh"))
             .when((system == "Cyrillic") & text.rlike("[іїєґІЇЄҐ]"), "uk").otherwise(code))
