@@ -13,6 +13,7 @@ import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,10 +167,12 @@ def best_model(spark: SparkSession, base: str):
     fp = _fingerprint(split, base)
     path = PR.model_path(spark, "best")
     try:
-        stored = spark.read.text(f"{path}/fingerprint").first()[0]
-    except Exception:
+        stored = spark.read.text(f"{path}/fingerprint").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = None
-    if stored != fp:
+    if stored is None or stored[0] != fp:
         _, models, order = fit_and_compare(spark, split, with_cv=False)
         names = split.select("feature_names").first()[0]
         _save_best(spark, models, order, names, fp)
