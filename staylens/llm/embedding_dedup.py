@@ -2,9 +2,11 @@
 
 Reference vectors (pivots) are drawn from the table, and every vector is
 described by its ``nearest`` pivots, most similar first. Vectors that point the
-same way name mostly the same pivots. The index is a list of vectors per pivot;
-two vectors are compared when they share at least ``shared`` pivots, and the
-cosine, in double precision, has the last word.
+same way name mostly the same pivots, as long as these are far apart: of many
+pivots inside one group of near copies, each member would name others. The
+index is a list of vectors per pivot; two vectors are compared when they share
+at least ``shared`` pivots, and the cosine, in double precision, has the last
+word.
 
 A pair that shares that many pivots meets already in the lists of each one's
 ``nearest - shared + 1`` least common pivots, so only those lists are kept.
@@ -27,6 +29,7 @@ from staylens.llm.groups import each_group, split_groups
 from staylens.llm.storage import store
 
 BLOCK_ROWS = 2_000
+CANDIDATES = 16  # sampled vectors per pivot
 
 
 def _usable(vector: Column) -> Column:
@@ -44,6 +47,23 @@ def _unit(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def far_apart(vectors: np.ndarray, most: int, least: float) -> np.ndarray:
+    """Up to ``most`` of the unit ``vectors``, passing over any too similar to one already chosen.
+
+    Two thirds of ``least`` is too similar at first. Where all vectors are
+    alike to some degree, that leaves few; then higher cosines are tried.
+    """
+    for limit in (least * 6 / 9, least * 7 / 9, least * 8 / 9):
+        chosen, free = [], np.ones(len(vectors), bool)
+        while len(chosen) < most and free.any():
+            chosen.append(int(free.argmax()))
+            free &= vectors @ vectors[chosen[-1]] <= limit
+            free[chosen[-1]] = False
+        if len(chosen) >= most / 4:
+            break
+    return vectors[chosen]
+
+
 def describe(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
     """Add _near: the positions of the ``nearest`` pivots, most similar first; ties go to the earlier pivot."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +115,7 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.9, pivots: int = 25
     Vectors link when their cosine is at least ``least``: n_links counts the
     other vectors linked directly, component_id is the smallest id reachable by
     links, and kept is true for that one. The index finds pairs with high
-    probability, not certainty; ``pivots`` (the bounded sample it is fitted on),
+    probability, not certainty; ``pivots`` (chosen from a bounded sample),
     ``nearest`` and ``shared`` trade recall for work.
 
     Vectors that are null, empty or zero or hold null or non-finite components
@@ -108,10 +128,12 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.9, pivots: int = 25
     given = store(given.withColumn("_vector", F.concat("_vector", F.array_repeat(F.lit(0.0), F.lit(size) - F.size("_vector")))), "vectors")
     usable = given.where("_vector is not null")
     distinct = store(usable.groupBy("_vector").agg(F.min("_id").alias("_node"), F.count(F.lit(1)).alias("_copies")), "distinct-vectors")
-    sample = distinct.orderBy(F.xxhash64("_vector"), "_node").limit(pivots).select("_vector").toArrow()["_vector"].combine_chunks()
+    every = max(distinct.count() // (CANDIDATES * pivots), 1)
+    drawn = distinct.select("_vector", F.xxhash64("_vector").alias("_hash")).where(F.pmod("_hash", F.lit(every)) == 0)
+    sample = drawn.orderBy("_hash", "_vector").select("_vector").toArrow()["_vector"].combine_chunks()
     alone = given.where("_vector is null").select("_id", F.lit(0).cast("long").alias("n_links"), F.col("_id").alias("component_id"))
     if len(sample):
-        alone = alone.unionByName(_linked(usable, distinct, _unit(sample), least, nearest, shared))
+        alone = alone.unionByName(_linked(usable, distinct, far_apart(_unit(sample), pivots, least), least, nearest, shared))
     return alone.select(F.col("_id").alias(id_col), "n_links", "component_id", F.col("component_id").eqNullSafe(F.col("_id")).alias("kept"))
 
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from staylens.llm import embedding_dedup
 from staylens.llm.embedding_dedup import near_duplicate_vectors
@@ -37,6 +38,24 @@ def test_snapshot_recall(spark, data_dir, monkeypatch):
         assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in rows)
 
 
+@pytest.mark.parametrize("size", [64, 384])
+def test_recall_in_large_groups(spark, size):
+    """Three groups of near copies, the largest with a third of all vectors, among unrelated ones."""
+    random = np.random.default_rng(7)
+    vectors = random.normal(size=(2_400, size))
+    for first, end, noise in [(0, 800, 0.27), (800, 950, 0.2), (950, 1_000, 0.1)]:
+        vectors[first + 1:end] = vectors[first] + noise * vectors[first + 1:end]
+    rows = list(enumerate(vectors.tolist()))
+    known = brute_force(rows)
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert all(r["n_links"] <= known[r["vec_id"]][0] for r in found)
+    for first, end in [(0, 800), (800, 950), (950, 1_000)]:
+        links = sum(known[i][0] for i in range(first, end))
+        assert links > (end - first) ** 2 / 2
+        assert sum(r["n_links"] for r in found if first <= r["vec_id"] < end) >= 0.98 * links
+    assert np.mean([r["component_id"] == known[r["vec_id"]][1] for r in found]) >= 0.98
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     given = [[1, 0, 0], [2, 0, 0], [1, 0, 0], [0, 1, 0], [0, 1, 0.1], [-1, 0, 0], None, [], [0, 0, 0], [nan, 1, 0], [inf, 0, 0], [None, 1, 0],
