@@ -8,12 +8,15 @@ Very long texts would keep one task busy while others wait, so they are cut:
 1. overlapping chunks are pre-tokenised in parallel,
 2. neighbouring chunks are stitched at the first pre-token boundary that both
    found in their overlap. Matching starts afresh at each boundary and looks
-   only ahead, so from a shared boundary on both would go on alike,
+   only ahead, so from a shared boundary on both would go on alike. Boundaries
+   after white space are passed over: how it is split depends on what follows,
+   which a piece that ends there would not show,
 3. the pieces between such cuts are encoded in parallel and their ids joined.
 
-Where an overlap holds no shared boundary (one word longer than the overlap),
-the rest of that text stays one piece. Decoding concatenates the bytes of the
-tokens. Null texts count as empty; repeated rows give repeated results.
+Where an overlap holds no such boundary (one word or run of white space longer
+than the overlap), the rest of that text stays one piece. Decoding concatenates
+the bytes of the tokens. Null texts count as empty; repeated rows give repeated
+results.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from pyspark.sql import functions as F
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPACE = regex.compile(r"\s")
 CHUNK, OVERLAP = 32_768, 2_048
 
 
@@ -117,10 +121,10 @@ def _pieces(long_rows: DataFrame, chunk: int, overlap: int) -> DataFrame:
         whole = "".join(t[:chunk] for t in pdf["_text"])
         cuts = [0]
         for at, tail, head in zip(pdf["_at"].iloc[1:], pdf["_tail"], pdf["_head"].iloc[1:]):
-            shared = np.intersect1d(tail, head)
-            if not len(shared):
+            cut = next((c for c in (at + np.intersect1d(tail, head)).tolist() if not SPACE.match(whole, c - 1)), None)
+            if cut is None:
                 break
-            cuts.append(int(at + shared[0]))
+            cuts.append(cut)
         cuts = sorted({*cuts, len(whole)})
         return pdf.iloc[[0] * (len(cuts) - 1)][["_id", "_tag", "_copies"]].assign(
             _at=cuts[:-1], _text=[whole[a:b] for a, b in zip(cuts, cuts[1:])])

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import base64
 from collections import Counter
 
 import numpy as np
@@ -22,6 +23,19 @@ def test_equals_encoding_the_whole_text(spark, chunk, overlap):
     assert texts == Counter((r["doc_id"], r["text"] or "") for r in docs.collect())
 
 
+def test_chunk_start_after_a_blank_line(spark, tmp_path):
+    """White space is split by what follows it, so no piece may end in it."""
+    # Made-up ranks: single bytes and runs of white space
+    tokens = [bytes([b]) for b in range(256)] + [b"\n\n", b"\t\t", b" \n", b"\n\n\n"]
+    ranks = tmp_path / "ranks.tiktoken"
+    ranks.write_text("".join(f"{base64.b64encode(t).decode()} {i}\n" for i, t in enumerate(tokens)))
+    known = load_encoding(str(ranks)).encode_ordinary
+    texts = [("word " * 20)[:100 - len(space)] + space + "Next one, " * 30 for space in ("\n\n", "\n\n\n", " \n", "\t\t")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in encode(docs, str(ranks), chunk=100, overlap=20).collect()}
+    assert found == {i: known(t) for i, t in enumerate(texts)}
+
+
 def test_empty_table(spark):
     assert decode(encode(documents(spark, []), default_ranks()), default_ranks()).count() == 0
 
