@@ -11,8 +11,9 @@ Survivors are recognised during a scan through a filter of fixed size
 (``membership``), so texts that have no copy are never shuffled. All work is
 built-in Spark functions.
 
-Null texts count as empty. Rows without an id rank below all others. Rows that
-share an id as well as a text are kept or dropped together.
+Null texts count as empty. Rows without an id rank below all others. Marks name
+rows by id, so rows that share an id as well as a text are marked alike; when
+copies are dropped, one row of each group stays, whatever its id.
 """
 
 from __future__ import annotations
@@ -83,13 +84,13 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns as they were.
 
-    Only texts that may have a copy are shuffled.
+    The row with the largest id stays; rows that share it as well are told apart
+    by their text before lower-casing, and of identical ones any stays. Only
+    texts that may have a copy are shuffled.
     """
     text = _text("_text")
     rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     marked = _flag_survivors(rows, text)
-    survivors = marked.where("_maybe").withColumn("_hash", F.sha2(ascii_lower(text), 256))
-    copies = store(_copies(survivors.select("_id", "_hash")), "copies")
-    checked = (survivors.join(copies, F.col("_hash") == F.col("_same"), "left")
-               .where(F.col("_size").isNull() | F.col("_id").eqNullSafe(F.col("_keep"))))
-    return marked.where(~F.col("_maybe")).select("_row.*").unionByName(checked.select("_row.*"))
+    survivors = marked.where("_maybe").select("_row", F.struct("_id", F.xxhash64("_text")).alias("_rank"), F.sha2(ascii_lower(text), 256).alias("_hash"))
+    left = survivors.groupBy("_hash").agg(F.max_by("_row", "_rank").alias("_row"))
+    return marked.where(~F.col("_maybe")).select("_row.*").unionByName(left.select("_row.*"))

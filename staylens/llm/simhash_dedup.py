@@ -34,7 +34,7 @@ from staylens.llm.byte_bpe import in_slices
 from staylens.llm.components import connected_components
 from staylens.llm.groups import each_group, split_groups
 from staylens.llm.membership import remove_ids
-from staylens.llm.storage import store
+from staylens.llm.storage import number_rows, store
 
 SEED = 42
 BLOCK_ROWS = 50_000
@@ -159,6 +159,14 @@ def near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = 4, id_col:
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = 4, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: that with the smallest id."""
-    marked = near_duplicates(docs, words, most_bits, id_col, text_col)
-    return remove_ids(docs, id_col, marked.where(F.col("component_id") != F.col(id_col)).select(id_col))
+    """``docs`` with one document of each group of near duplicates: that with the smallest id.
+
+    Documents without an id come last, and of several with the same id one stays.
+    """
+    rows, row = number_rows(docs)
+    marked = store(near_duplicates(rows, words, most_bits, row, text_col).select(F.col(row).alias("_row"), "component_id"), "near-duplicates")
+    ranks = rows.select(F.col(row).alias("_same"), F.struct(F.col(id_col).isNull(), F.col(id_col), F.col(row).alias("row")).alias("_rank"))
+    first = (marked.join(ranks, F.col("_row") == F.col("_same")).groupBy("component_id")
+             .agg(F.min("_rank")["row"].alias("_first")))
+    gone = store(marked.join(first, F.col("_row") == F.col("_first"), "left_anti").select("_row"), "dropped-rows")
+    return remove_ids(rows, row, gone).drop(row)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.byte_bpe import in_slices
 from staylens.llm.membership import remove_ids
-from staylens.llm.storage import store
+from staylens.llm.storage import number_rows, store
 
 FEATURES = 16
 
@@ -121,26 +121,30 @@ def posteriors(evidence: DataFrame) -> DataFrame:
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
-          section_col: str = "lang", label_col: str = "quality", sample: int = 20_000, least: float = 0.5) -> DataFrame:
+          section_col: str = "lang", label_col: str = "quality", sample: int = 20_000, least: float = 0.5,
+          name_col: str | None = None) -> DataFrame:
     """One row per document: its id, text_score, site_shift, quality (a probability) and kept.
 
     ``labels`` marks some documents 1 (good) or 0 in ``label_col``; at most
     ``sample`` of them are used. Documents with quality under ``least`` are not
     kept. Null texts count as empty; null sites and sections are groups of
-    their own.
+    their own. With ``name_col``, that column names the documents in the result
+    instead of the id.
     """
+    name_col = name_col or id_col
     weights = fit(docs, labels, id_col, text_col, label_col, sample)
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(site_col).alias("_site"), F.col(section_col).alias("_section"), F.col(text_col).alias("_text"))
+    rows = docs.select(F.col(name_col).alias("_id"), F.col(site_col).alias("_site"), F.col(section_col).alias("_section"), F.col(text_col).alias("_text"))
     scored = store(describe(rows, ["_id", "_site", "_section"], weights), "evidence")
     probability = lambda odds: 1 / (1 + F.exp(-odds))
     shifts = posteriors(scored.withColumn("_good", probability(F.col("_evidence")))).select(
         F.col("_site").alias("_s"), F.col("_section").alias("_p"), "_shift")
     quality = probability(F.col("_evidence") + F.col("_shift"))
     return (scored.join(shifts, F.col("_site").eqNullSafe(F.col("_s")) & F.col("_section").eqNullSafe(F.col("_p")))
-            .select(F.col("_id").alias(id_col), probability(F.col("_evidence")).alias("text_score"), F.col("_shift").alias("site_shift"),
+            .select(F.col("_id").alias(name_col), probability(F.col("_evidence")).alias("text_score"), F.col("_shift").alias("site_shift"),
                     quality.alias("quality"), (quality >= least).alias("kept")))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
-    """``docs`` without those that ``judge`` does not keep. Documents without an id stay."""
-    return remove_ids(docs, id_col, judge(docs, labels, id_col, **settings).where("not kept").select(id_col))
+    """``docs`` without those that ``judge`` does not keep."""
+    rows, row = number_rows(docs)
+    return remove_ids(rows, row, judge(rows, labels, id_col, name_col=row, **settings).where("not kept").select(row)).drop(row)

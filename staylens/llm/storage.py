@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,3 +28,12 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def number_rows(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with a column of unique longs, and that column's name.
+
+    It is stored, as the numbers would change if the rows were computed again.
+    """
+    name = "_row" + "_" * max(map(len, df.columns))  # longer than any other name
+    return store(df.withColumn(name, F.monotonically_increasing_id()), "numbered-rows"), name
