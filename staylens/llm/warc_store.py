@@ -85,12 +85,13 @@ def _shards(narrow: DataFrame, shard_bytes: int) -> tuple[DataFrame, Callable[[s
     return shards, range_of
 
 
-def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", shard_bytes: int = 256 << 20, file_bytes: int = 1 << 30,
+def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", shard_bytes: int = 256 << 20, file_bytes: int = 16 << 20,
                   least_revisit: int = 1_000, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html") -> DataFrame:
     """Write one record per row of ``pages`` under ``folder`` and return the manifest.
 
     Shards hold about ``shard_bytes`` of payload and files at most about
-    ``file_bytes`` compressed. ``date`` goes into every record. Of equal
+    ``file_bytes`` compressed, by default far less than a full shard comes to.
+    ``date`` goes into every record. Of equal
     payloads of ``least_revisit`` bytes or more, the row with the largest id is
     stored and the others refer to it. Null payloads are empty; rows without an
     id are always stored. ``folder`` must be one that all executors can write to.

@@ -5,6 +5,7 @@ import hashlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylens.llm.storage import new_folder
 from staylens.llm.warc_store import file_system, read_archive, read_manifest, write_archive
@@ -52,6 +53,14 @@ def test_files_do_not_depend_on_partitioning_and_roll_over(spark):
     assert text.startswith("WARC/1.1\r\nWARC-Type: ") and "\r\nWARC-Date: " in text
 
 
+def test_compressed_size_ends_files_by_default(spark):
+    pages = spark.range(24, numPartitions=4).select(F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.array_join(
+        F.transform(F.sequence(F.lit(1), F.lit(16_000)), lambda i: F.sha2(F.concat_ws("-", "id", i), 256)), "").alias("html"))
+    folder = new_folder(spark, "warc-test")
+    found = write_archive(pages.unionByName(pages.withColumn("page_id", F.col("page_id") + 24).withColumn("html", F.reverse("html"))), folder).collect()
+    assert {r["shard"] for r in found} == {0} and len(found) == 2 and sum(r["records"] for r in found) == 48
+
+
 def test_empty_table_and_damage(spark):
     folder = new_folder(spark, "warc-test")
     assert write_archive(pages_of(spark, []), folder).count() == 0 and read_archive(spark, folder).count() == 0
