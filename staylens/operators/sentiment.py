@@ -1,21 +1,18 @@
 """Review sentiment: sampling, scoring, categories and comparison with ratings.
 
-Scoring is the one step that runs Python per review: a scorer turns a batch of
-texts into three-class logits (negative, neutral, positive) inside
-``mapInPandas``, so texts move to Python in Arrow batches and the model is
-loaded once per task. The score is P(positive) - P(negative) of the softmax.
-Everything around it - sampling, categories, joins, extremes - is built-in
-DataFrame work.
+Without a scorer, cue words are counted by built-in expressions. A scorer turns
+a batch of texts into three-class logits (negative, neutral, positive) inside
+``mapInPandas``, so texts move to Python in Arrow batches. The score is
+P(positive) - P(negative) of the softmax.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -44,71 +41,35 @@ def softmax_score(logits: np.ndarray) -> np.ndarray:
     return p[:, 2] - p[:, 0]
 
 
-class LexiconScorer:
-    """A small multilingual word-list scorer used when no trained model is given.
+# Cue words: English first, then a few common German, French and Spanish ones.
+POSITIVE = ["great", "good", "excellent", "amazing", "perfect", "clean", "comfortable", "friendly",
+            "helpful", "lovely", "beautiful", "wonderful", "recommend", "spotless", "cozy", "nice",
+            "fantastic", "stunning", "responsive", "quiet", "toll", "super", "sauber", "parfait",
+            "propre", "excelente", "limpio", "genial"]
+NEGATIVE = ["bad", "dirty", "noisy", "terrible", "awful", "broken", "rude", "poor", "smelly",
+            "disappointing", "worst", "uncomfortable", "cancelled", "canceled", "problem", "unsafe",
+            "schmutzig", "laut", "sale", "bruyant", "sucio", "ruidoso"]
+
+
+def word_score(text: Column) -> Column:
+    """The score of the whole text by a small multilingual word list.
 
     Logits are the counts of negative and positive cue words, with a neutral
     logit of one; it is a baseline, not a substitute for a trained model.
     """
-
-    # Cue words: English first, then a few common German, French and Spanish ones.
-    POSITIVE = ["great", "good", "excellent", "amazing", "perfect", "clean", "comfortable", "friendly",
-                "helpful", "lovely", "beautiful", "wonderful", "recommend", "spotless", "cozy", "nice",
-                "fantastic", "stunning", "responsive", "quiet", "toll", "super", "sauber", "parfait",
-                "propre", "excelente", "limpio", "genial"]
-    NEGATIVE = ["bad", "dirty", "noisy", "terrible", "awful", "broken", "rude", "poor", "smelly",
-                "disappointing", "worst", "uncomfortable", "cancelled", "canceled", "problem", "unsafe",
-                "schmutzig", "laut", "sale", "bruyant", "sucio", "ruidoso"]
-
-    def __init__(self):
-        self._pos = set(self.POSITIVE)
-        self._neg = set(self.NEGATIVE)
-        self._word = re.compile(r"\w+", re.UNICODE)
-
-    def __call__(self, texts: list[str]) -> np.ndarray:
-        out = np.zeros((len(texts), 3))
-        for i, t in enumerate(texts):
-            words = self._word.findall((t or "").lower())
-            out[i, 0] = sum(w in self._neg for w in words)
-            out[i, 1] = 1.0
-            out[i, 2] = sum(w in self._pos for w in words)
-        return out
-
-
-class OnnxScorer:
-    """A three-class sequence classifier exported to ONNX, with its tokenizer.json.
-
-    Texts are truncated to ``max_tokens`` tokens; the model is loaded lazily
-    in each Python worker.
-    """
-
-    def __init__(self, model_path: str, tokenizer_path: str, max_tokens: int = 256):
-        self.model_path, self.tokenizer_path, self.max_tokens = model_path, tokenizer_path, max_tokens
-        self._session = self._tok = None
-
-    def _load(self):
-        import onnxruntime
-        from tokenizers import Tokenizer
-        self._tok = Tokenizer.from_file(self.tokenizer_path)
-        self._tok.enable_truncation(self.max_tokens)
-        self._tok.enable_padding()
-        self._session = onnxruntime.InferenceSession(self.model_path)
-
-    def __call__(self, texts: list[str]) -> np.ndarray:
-        if self._session is None:
-            self._load()
-        enc = self._tok.encode_batch([t or "" for t in texts])
-        feed = {"input_ids": np.array([e.ids for e in enc], dtype=np.int64),
-                "attention_mask": np.array([e.attention_mask for e in enc], dtype=np.int64)}
-        names = {i.name for i in self._session.get_inputs()}
-        return self._session.run(None, {k: v for k, v in feed.items() if k in names})[0]
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}_]+")
+    negative, positive = [F.size(F.filter(words, lambda w: w.isin(cues))) for cues in (NEGATIVE, POSITIVE)]
+    most = F.greatest(negative, positive, F.lit(1))
+    n, neutral, p = [F.exp(x - most) for x in (negative, F.lit(1), positive)]
+    return (p - n) / (n + neutral + p)
 
 
 def score_reviews(reviews: DataFrame, scorer: Scorer | None = None, text: str = "comment_text",
                   batch_size: int = 32) -> DataFrame:
-    """Add ``score`` in [-1, 1] from the scorer's logits, batch by batch inside tasks."""
+    """Add ``score`` in [-1, 1]: by the word list, or from the scorer's logits, batch by batch inside tasks."""
+    if scorer is None:
+        return reviews.withColumn("score", word_score(F.col(text)))
     ship_package(reviews.sparkSession)
-    scorer = scorer or LexiconScorer()
     schema = StructType(list(reviews.schema.fields) + [StructField("score", DoubleType())])
 
     def run(batches):

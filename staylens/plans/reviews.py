@@ -19,12 +19,12 @@ def score_review_sentiment(spark: SparkSession, base: str, scorer: SE.Scorer | N
                            n: int = 5000, seed: int = 42) -> DataFrame:
     """Sentiment score of each sampled review: P(positive) - P(negative).
 
-    ``scorer`` maps a batch of texts to (negative, neutral, positive) logits,
-    for example an ``OnnxScorer`` around an exported multilingual classifier;
-    without one the word-list baseline is used.
+    ``scorer`` maps a batch of texts to (negative, neutral, positive) logits;
+    without one the word-list baseline is used. The whole comment is scored;
+    only the text shown is cut.
     """
-    sample = prepare_review_sample(spark, base, n, seed)
-    return SE.score_reviews(sample, scorer)
+    whole = prepare_review_sample(spark, base, n, seed, chars=2**31 - 1)
+    return SE.score_reviews(whole, scorer).withColumn("comment_text", F.substring("comment_text", 1, 500))
 
 
 def review_language_mix(spark: SparkSession, base: str) -> DataFrame:

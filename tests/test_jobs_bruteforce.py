@@ -94,6 +94,22 @@ def test_sentiment_scores_do_not_depend_on_batch_size(spark, data_dir):
     assert all(-1.0 <= v <= 1.0 for v in a.values())
 
 
+def test_word_scores_cover_the_whole_comment(spark, tmp_path):
+    # Made-up reviews
+    texts = ["Great, GREAT place; not dirty", "", "x" * 600 + " awful awful", "goods great_ sauber!", "good " * 2_000]
+    rows = [(1, i, t) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "listing_id long, id long, comments string").withColumn("date", F.current_date()).write.parquet(f"{tmp_path}/reviews.parquet")
+    counts = [(1, 2), (0, 0), (2, 0), (0, 1), (0, 2_000)]
+    found = {r["id"]: r for r in reviews.score_review_sentiment(spark, str(tmp_path)).collect()}
+    for i, (negative, positive) in enumerate(counts):
+        assert found[i]["score"] == pytest.approx(SE.softmax_score(np.array([[negative, 1.0, positive]]))[0])
+        assert found[i]["comment_text"] == texts[i][:500]
+    logits = lambda batch: np.array([[len(t) % 3, 1.0, len(t) % 5] for t in batch])
+    sample = reviews.prepare_review_sample(spark, str(tmp_path))
+    assert [{r["id"]: r["score"] for r in SE.score_reviews(sample, logits, batch_size=n).collect()} for n in (1, 64)] == [
+        {i: pytest.approx(SE.softmax_score(logits([t[:500]]))[0]) for i, t in enumerate(texts)}] * 2
+
+
 def test_divergence_extremes_match_sorting(spark):
     rows = [(i, float(s), 4.0, float(s) - 0.5) for i, s in enumerate([0.3, -0.2, 0.9, 0.9, -0.7, 0.1, 0.0])]
     svr = spark.createDataFrame(rows, "listing_id long, avg_sentiment_score double, review_scores_rating double, "
