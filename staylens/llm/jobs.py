@@ -6,19 +6,24 @@ environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.byte_bpe import decode, default_ranks, encode, n_tokens
+from staylens.llm.collocations import collocations
+from staylens.llm.decontamination import find_contamination
 from staylens.llm.embedding_dedup import near_duplicate_vectors
 from staylens.llm.exact_dedup import mark_copies
 from staylens.llm.packing import count_tokens, pack
 from staylens.llm.sharding import assign_shards
 from staylens.llm.simhash_dedup import near_duplicates
 from staylens.llm.site_quality import judge
-from staylens.llm.storage import new_folder
+from staylens.llm.storage import new_folder, store
 from staylens.llm.token_attribution import section_tokens
 from staylens.llm.url_trust import Rule, judge_pages
+from staylens.llm.vector_codes import codebook_text, compress_vectors
 from staylens.llm.warc_store import read_archive, write_archive
 
 URL_RULES = [
@@ -91,3 +96,24 @@ def line_tokens(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Groups of documents whose 4-word SimHash fingerprints differ in at most 4 bits."""
     return near_duplicates(_table(spark, snapshot_dir, "documents"), words=4, most_bits=4)
+
+
+def frequent_phrases(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to five words that occur 100 times or more."""
+    return collocations(_table(spark, snapshot_dir, "documents"), longest=5, least=100, top=2_000)
+
+
+def benchmark_passages(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """How many words of each document lie in 10-word passages of benchmark items, and the digest of those items' ids."""
+    found = find_contamination(_table(spark, snapshot_dir, "documents"), _table(spark, snapshot_dir, "benchmark"), words=10)
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def vector_codes(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, and their error per vector and per label."""
+    coded, books = compress_vectors(_table(spark, snapshot_dir, "embeddings"), parts=8, entries=16, rounds=6)
+    coded = store(coded.select("vec_id", "label", "code", "error"), "vector-codes")
+    labels = store(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(codebook_text(books).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
