@@ -36,14 +36,18 @@ def flag_possible(df: DataFrame, key: list[Column], members: DataFrame, name: st
             .drop("_word", "_bits"))
 
 
-def remove_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
+def remove_ids(docs: DataFrame, id_col: str, ids: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """``docs`` without the rows whose id is in the one-column table ``ids``.
 
-    Only rows that may be listed are shuffled. Rows without an id stay.
+    Of the rows that share an id listed in ``repeated``, one stays. Only rows
+    that may be listed are shuffled. Rows without an id stay.
     """
     ids = ids.select(F.col(ids.columns[0]).alias("_gone"))
     rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"))
-    flagged = flag_possible(rows, [F.col("_id")], ids, "_maybe")
+    listed = ids if repeated is None else ids.union(repeated)
+    flagged = flag_possible(rows, [F.col("_id")], listed, "_maybe")
     sure = flagged.where(~F.col("_maybe")).select("_row.*")
-    checked = flagged.where("_maybe").join(ids, F.col("_id") == F.col("_gone"), "left_anti").select("_row.*")
-    return sure.unionByName(checked)
+    checked = flagged.where("_maybe").join(ids, F.col("_id") == F.col("_gone"), "left_anti")
+    if repeated is not None:
+        checked = checked.dropDuplicates(["_id"])
+    return sure.unionByName(checked.select("_row.*"))

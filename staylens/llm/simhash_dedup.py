@@ -34,7 +34,7 @@ from staylens.llm.byte_bpe import in_slices
 from staylens.llm.components import connected_components
 from staylens.llm.groups import each_group, split_groups
 from staylens.llm.membership import remove_ids
-from staylens.llm.storage import number_rows, store
+from staylens.llm.storage import name_rows, store
 
 SEED = 42
 BLOCK_ROWS = 50_000
@@ -145,14 +145,16 @@ def near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = 4, id_col:
 
     Documents whose fingerprints differ in at most ``most_bits`` bits are
     linked; component_id is the smallest id reachable by links, the document's
-    own included. Ids are longs; documents without one share the component of
-    their fingerprint's other documents and never name it.
+    own included. Documents without an id link others like any document but
+    never name a component; it is null where none has an id.
     """
     prints = store(fingerprints(docs, words, id_col, text_col), "fingerprints")
-    nodes = store(prints.groupBy("_print").agg(F.min("_id").alias("_node")), "fingerprint-nodes")
-    found = connected_components(_links(nodes.where("_node is not null"), most_bits))
-    named = (nodes.join(found, F.col("_node") == F.col("node"), "left")
-             .select(F.col("_print").alias("_same"), F.coalesce("component", "_node").alias("component_id")))
+    nodes = store(prints.groupBy("_print").agg(F.min("_id").alias("_least")), "fingerprint-nodes")
+    found = connected_components(_links(nodes.select(F.col("_print").alias("_node"), "_print"), most_bits))
+    grouped = store(nodes.join(found, F.col("_print") == F.col("node"), "left")
+                    .select(F.col("_print").alias("_same"), "_least", F.coalesce("component", "_print").alias("_group")), "fingerprint-groups")
+    least = store(grouped.groupBy(F.col("_group").alias("_g")).agg(F.min("_least").alias("component_id")), "group-ids")
+    named = store(grouped.join(least, F.col("_group") == F.col("_g")).select("_same", "component_id"), "fingerprint-components")
     return (prints.join(named, F.col("_print") == F.col("_same"))
             .select(F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"), "component_id"))
 
@@ -163,10 +165,9 @@ def drop_near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = 4, id
 
     Documents without an id come last, and of several with the same id one stays.
     """
-    rows, row = number_rows(docs)
-    marked = store(near_duplicates(rows, words, most_bits, row, text_col).select(F.col(row).alias("_row"), "component_id"), "near-duplicates")
-    ranks = rows.select(F.col(row).alias("_same"), F.struct(F.col(id_col).isNull(), F.col(id_col), F.col(row).alias("row")).alias("_rank"))
-    first = (marked.join(ranks, F.col("_row") == F.col("_same")).groupBy("component_id")
-             .agg(F.min("_rank")["row"].alias("_first")))
-    gone = store(marked.join(first, F.col("_row") == F.col("_first"), "left_anti").select("_row"), "dropped-rows")
-    return remove_ids(rows, row, gone).drop(row)
+    rows, row = name_rows(docs, [id_col, text_col])
+    ranked = rows.select(F.struct(F.col(id_col).isNull(), F.col(id_col), F.col(row).alias("row")).alias("_rank"), F.col(text_col).alias("_text"))
+    marked = store(near_duplicates(ranked, words, most_bits, "_rank", "_text")
+                   .select(F.col("_rank.row").alias("_row"), (F.col("_rank") == F.col("component_id")).alias("_first")), "near-duplicates")
+    repeated = marked.where("_first").groupBy("_row").count().where("count > 1").select("_row")
+    return remove_ids(rows, row, marked.where("not _first").select("_row"), store(repeated, "repeated-rows")).drop(row)

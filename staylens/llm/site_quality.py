@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.byte_bpe import in_slices
 from staylens.llm.membership import remove_ids
-from staylens.llm.storage import number_rows, store
+from staylens.llm.storage import name_rows, store
 
 FEATURES = 16
 
@@ -144,7 +144,9 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                     quality.alias("quality"), (quality >= least).alias("kept")))
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
+def drop_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
+                     section_col: str = "lang", **settings) -> DataFrame:
     """``docs`` without those that ``judge`` does not keep."""
-    rows, row = number_rows(docs)
-    return remove_ids(rows, row, judge(rows, labels, id_col, name_col=row, **settings).where("not kept").select(row)).drop(row)
+    rows, row = name_rows(docs, [text_col, site_col, section_col])  # all that a document is judged by
+    judged = judge(rows, labels, id_col, text_col, site_col, section_col, name_col=row, **settings)
+    return remove_ids(rows, row, store(judged.where("not kept").select(row), "rejected")).drop(row)

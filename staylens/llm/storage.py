@@ -30,10 +30,13 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def number_rows(df: DataFrame) -> tuple[DataFrame, str]:
-    """``df`` with a column of unique longs, and that column's name.
+def name_rows(df: DataFrame, columns: list[str]) -> tuple[DataFrame, str]:
+    """``df`` with a column that names each row by its ``columns``, and that column's name.
 
-    It is stored, as the numbers would change if the rows were computed again.
+    The names are 128-bit hashes in hex. Unlike row numbers they stay the same
+    when rows are computed again, so no copy of the texts needs to be stored.
+    Only rows equal in all ``columns`` share a name.
     """
     name = "_row" + "_" * max(map(len, df.columns))  # longer than any other name
-    return store(df.withColumn(name, F.monotonically_increasing_id()), "numbered-rows"), name
+    values = [v for c in columns for v in (F.col(c), F.col(c).isNull())]
+    return df.withColumn(name, F.concat(F.hex(F.xxhash64(*values)), F.lit("-"), F.hex(F.xxhash64(F.lit(1), *values)))), name

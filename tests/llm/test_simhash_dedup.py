@@ -78,3 +78,21 @@ def test_reach_links_through_others():
 def test_long_texts_are_hashed_in_parts():
     text = " ".join(str(i % 997) for i in range(70_000))
     assert fingerprint(text, 4) == slow_fingerprint(text, 4)
+
+
+def test_documents_without_an_id_link_others(spark):
+    """A chain of texts, each near the next but the ends far apart, whose middle has no id."""
+    words = [f"word{i}" for i in range(200)]
+    chain = [" ".join(words)]
+    far = lambda a, b: (slow_fingerprint(a, 4) ^ slow_fingerprint(b, 4)).bit_count()
+    for i in range(0, 200, 2):
+        words[i] = "other"
+        if far(chain[-1], " ".join(words)) > 2:
+            chain.append(" ".join(words))
+        if len(chain) == 3:
+            break
+    most = max(far(chain[0], chain[1]), far(chain[1], chain[2]))
+    assert far(chain[0], chain[2]) > most
+    docs = spark.createDataFrame([(5, chain[0]), (None, chain[1]), (9, chain[2])], "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates(docs, 4, most).collect()} == {5}
+    assert [r["doc_id"] for r in drop_near_duplicates(docs, 4, most).collect()] == [5]
