@@ -46,7 +46,7 @@ def index_documents(docs: DataFrame, longest: int = 10, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = TaskContext.get().partitionId() << 40  # as stored rows are read back, keys never change
-        for batch in in_portions(batches, "_text"):
+        for batch in in_portions(batches, "_text", 8 << 20):
             words = split_words(batch["_text"], TABLE)
             counts = np.bincount(words.text, minlength=batch.num_rows)
             # a BREAK after each text
