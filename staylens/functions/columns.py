@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text values a spreadsheet export writes for "no value".
-NAN_TEXT = "nan"
 
 
 def col_of(c: str | Column) -> Column:
@@ -33,19 +31,16 @@ def round_half_away(c: str | Column, digits: int) -> Column:
 def clean_money(c: str | Column, label: str = "price") -> Column:
     """Parse money text such as ``$1,234.00`` into a double.
 
-    ``$`` and ``,`` are removed; null and the text ``nan`` stay missing. Any
-    other text that is not a number fails the job instead of silently
-    becoming null.
+    ``$`` and ``,`` are removed and null stays null. What is left must be an
+    optional minus, digits and an optional decimal part; any other text fails
+    the job instead of silently becoming null or some other number.
     """
     raw = col_of(c)
     stripped = F.btrim(F.translate(raw, "$,", ""))
-    parsed = stripped.try_cast("double")
-    is_nan_text = F.lower(stripped) == F.lit(NAN_TEXT)
     return (
-        F.when(raw.isNull() | is_nan_text, F.lit(None).cast("double"))
-        .when(parsed.isNull() | F.isnan(parsed),
-              F.raise_error(F.concat(F.lit(f"unparseable {label}: "), raw)).cast("double"))
-        .otherwise(parsed)
+        F.when(raw.isNull(), F.lit(None).cast("double"))
+        .when(stripped.rlike(r"^-?[0-9]+(\.[0-9]*)?$"), stripped.cast("double"))
+        .otherwise(F.raise_error(F.concat(F.lit(f"unparseable {label}: "), raw)).cast("double"))
     )
 
 

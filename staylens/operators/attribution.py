@@ -14,6 +14,7 @@ to tasks as a broadcast variable; rows stay distributed in ``mapInPandas``.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.ml.regression import RandomForestRegressionModel
 
 from staylens.operators.aggregates import ranked
+from staylens.operators.boosting import BoostedTrees
 from staylens.session import ship_package
 from staylens.sources.tables import stage_root
 
@@ -74,6 +76,14 @@ def trees_from_saved(spark, path: str) -> list[Tree]:
     return trees
 
 
+def boosted_trees(model: BoostedTrees) -> list[Tree]:
+    """The trees of a boosted model, with a single leaf for its start."""
+    nodes = np.arange(model.feature.shape[1])
+    start = Tree(np.array([-1]), np.array([-1]), np.array([-1]), np.zeros(1), np.array([model.start]), np.ones(1))
+    return [start] + [Tree(np.where(f < 0, -1, 2 * nodes + 1), np.where(f < 0, -1, 2 * nodes + 2), f, t, v, c)
+                      for f, t, v, c in zip(model.feature, model.threshold, model.value, model.cover)]
+
+
 def _extend(path, pz, po, pi, n_rows):
     d, z, o, w = path
     depth = len(d)
@@ -171,10 +181,14 @@ def row_attributions(model, rows: DataFrame, features: str = "features") -> Data
     """Per row: its attribution array and the ensemble's expected value (raw, log-price units)."""
     spark = rows.sparkSession
     ship_package(spark)
-    path = f"{stage_root(spark)}/models/attribution_source"
-    model.write().overwrite().save(path)
-    trees = trees_from_saved(spark, path)
-    weights = list(model.treeWeights)
+    if isinstance(model, BoostedTrees):
+        trees = boosted_trees(model)
+        weights = [1.0] * len(trees)
+    else:
+        path = f"{stage_root(spark)}/models/attribution-{uuid.uuid4().hex}"
+        model.write().save(path)
+        trees = trees_from_saved(spark, path)
+        weights = list(model.treeWeights)
     average = isinstance(model, RandomForestRegressionModel)
     shipped = spark.sparkContext.broadcast((trees, weights, average))
 

@@ -7,13 +7,13 @@ builds exactly the same indicator columns.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections import Counter
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import amenity_count
-from staylens.operators.aggregates import counts_by, ranked
 from staylens.operators.joins import join_small
 
 OTHER = "Other"
@@ -21,24 +21,45 @@ OTHER = "Other"
 NON_FEATURES = ["listing_id", "host_id", "neighbourhood", "amenities", "price_missing", "price"]
 
 
-@dataclass
+@dataclass(frozen=True)
 class FeatureLevels:
-    """Category levels that define the indicator columns."""
+    """What features take from other rows than their own: category levels and the median rating."""
     room_types: list[str]
-    property_types: list[str]
-    extra: dict = field(default_factory=dict)
+    common_types: list[str]  # property types with an indicator of their own
+    rare_types: list[str]  # those that count as OTHER
+    property_types: list[str]  # the common ones, and OTHER where it occurs
+    rating_median: float | None
 
     def indicator_names(self) -> list[str]:
         return ([f"room_{v}" for v in sorted(self.room_types)[1:]]
                 + [f"prop_{v}" for v in sorted(self.property_types)[1:]])
 
 
-def bucket_rare(df: DataFrame, col: str, keep: int = 10, other: str = OTHER) -> tuple[DataFrame, list[str]]:
-    """Keep the ``keep`` commonest values (ties by value ascending); the rest and null become ``other``."""
-    top = ranked(counts_by(df.filter(F.col(col).isNotNull()), col), F.col("n").desc(), F.col(col).asc(), k=keep)
-    kept = sorted(r[0] for r in top.select(col).collect())
-    grouped = F.when(F.col(col).isin(kept), F.col(col)).otherwise(F.lit(other)) if kept else F.lit(other)
-    return df.withColumn(col, grouped), kept
+def commonest(counts: dict[str, int], keep: int) -> list[str]:
+    """The ``keep`` most frequent values, sorted; of equally frequent ones the first in order."""
+    return sorted(sorted(counts, key=lambda v: (-counts[v], v))[:keep])
+
+
+def learn_levels(rows: DataFrame, keep_types: int = 10) -> FeatureLevels:
+    """Levels of ``feature_rows``, from one grouped count of the category columns."""
+    counts = rows.groupBy("property_type", "room_type").count().collect()
+    types, rooms, missing = Counter(), set(), False
+    for r in counts:
+        missing |= r["property_type"] is None
+        if r["property_type"] is not None:
+            types[r["property_type"]] += r["count"]
+        if r["room_type"] is not None:
+            rooms.add(r["room_type"])
+    common = commonest(types, keep_types)
+    rare = sorted(types.keys() - set(common))
+    return FeatureLevels(sorted(rooms), common, rare, sorted({*common, OTHER}) if rare or missing else common,
+                         rows.agg(F.median("review_scores_rating")).first()[0])
+
+
+def group_rare(levels: FeatureLevels, col: str = "property_type") -> Column:
+    """Common values as they are, rare ones and null as OTHER, and null for values that were never seen."""
+    value = F.col(col)
+    return F.when(value.isin(levels.common_types), value).when(value.isNull() | value.isin(levels.rare_types), F.lit(OTHER))
 
 
 def one_hot(df: DataFrame, col: str, prefix: str, levels: list[str]) -> DataFrame:
@@ -55,18 +76,22 @@ def feature_rows(master: DataFrame, dim_host: DataFrame) -> DataFrame:
     per neighbourhood value, so their columns are read from the master row
     itself; only the host dimension can fan a listing out.
     """
-    rows = master.filter(F.col("price_clean").isNotNull() & ~F.col("price_likely_artifact")
-                         & F.col("neighbourhood_cleansed").isNotNull())
-    rows = rows.select(
+    rows = own_columns(master.filter(F.col("price_clean").isNotNull() & ~F.col("price_likely_artifact")
+                                     & F.col("neighbourhood_cleansed").isNotNull()))
+    hosts = dim_host.select("host_id", "host_is_superhost")
+    return join_small(rows, hosts, "host_id", "inner")
+
+
+def own_columns(master: DataFrame, *more: str) -> DataFrame:
+    """The columns that features are made of, under their names in the feature table."""
+    return master.select(
         F.col("id").alias("listing_id"), "host_id",
         F.col("neighbourhood_cleansed").alias("neighbourhood"),
         "amenities", "price_missing", F.col("price_clean").alias("price"),
         "occupancy_rate_pct", "review_scores_rating", "number_of_reviews", "has_reviews",
         "neighbourhood_median_price", "accommodates", "bedrooms", "bathrooms", "beds",
-        "availability_365", "calculated_host_listings_count", "property_type", "room_type",
+        "availability_365", "calculated_host_listings_count", "property_type", "room_type", *more,
     )
-    hosts = dim_host.select("host_id", "host_is_superhost")
-    return join_small(rows, hosts, "host_id", "inner")
 
 
 FEATURE_ORDER = [
@@ -78,22 +103,24 @@ FEATURE_ORDER = [
 ]
 
 
-def build_features(master: DataFrame, dim_host: DataFrame, keep_types: int = 10) -> tuple[DataFrame, FeatureLevels]:
-    """The feature table and its category levels."""
-    rows = feature_rows(master, dim_host)
+def apply_levels(rows: DataFrame, levels: FeatureLevels) -> DataFrame:
+    """The feature table of any rows like ``feature_rows``; values that ``levels`` doesn't know set no indicator."""
     rows = rows.withColumns({
         "amenities_count": amenity_count("amenities"),
         "accommodates_x_bedrooms": F.col("accommodates").cast("double") * F.col("bedrooms"),
+        "review_scores_rating": F.coalesce("review_scores_rating", F.lit(levels.rating_median).cast("double")),
+        "property_type": group_rare(levels),
     })
-    rating_median = rows.select(F.median("review_scores_rating")).scalar()
-    rows = rows.withColumn("review_scores_rating", F.coalesce(F.col("review_scores_rating"), rating_median))
-    rows, kept = bucket_rare(rows, "property_type", keep_types)
-    prop_levels = distinct_values(rows, "property_type")
-    room_levels = distinct_values(rows, "room_type")
-    levels = FeatureLevels(room_levels, prop_levels)
-    rows = one_hot(rows, "room_type", "room", room_levels)
-    rows = one_hot(rows, "property_type", "prop", prop_levels)
-    return rows.select(*FEATURE_ORDER, *levels.indicator_names()), levels
+    rows = one_hot(rows, "room_type", "room", levels.room_types)
+    rows = one_hot(rows, "property_type", "prop", levels.property_types)
+    return rows.select(*FEATURE_ORDER, *levels.indicator_names())
+
+
+def build_features(master: DataFrame, dim_host: DataFrame, keep_types: int = 10) -> tuple[DataFrame, FeatureLevels]:
+    """The feature table and what it learned from all of its rows."""
+    rows = feature_rows(master, dim_host)
+    levels = learn_levels(rows, keep_types)
+    return apply_levels(rows, levels), levels
 
 
 def distinct_values(df: DataFrame, col: str) -> list[str]:
@@ -142,8 +169,8 @@ def standardize(df: DataFrame, cols: list[str], prefix: str = "z_") -> DataFrame
     return df.withColumns(out)
 
 
-def align_features(df: DataFrame, names: list[str]) -> DataFrame:
-    """Features in ``names`` order; a missing column or null value becomes 0."""
+def align_features(df: DataFrame, names: list[str], *keep: str) -> DataFrame:
+    """``keep`` and features in ``names`` order; a missing column or null value becomes 0."""
     present = set(df.columns)
     vals = [F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(0.0)) if c in present else F.lit(0.0) for c in names]
-    return df.select("listing_id", F.array(*vals).alias("features"))
+    return df.select("listing_id", *keep, F.array(*vals).alias("features"))

@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +21,13 @@ from pyspark.sql import functions as F
 
 from staylens.operators.attribution import attribution_table, row_attributions
 from staylens.functions.columns import round_half_away
+from staylens.operators import cleaning, warehouse
 from staylens.operators import features as FE
 from staylens.operators import prediction as PR
+from staylens.operators.joins import join_small
 from staylens.plans.base import Snapshot, report
 from staylens.plans.explore import host_dimension
-from staylens.sources.tables import read_stage, stage_path, write_stage
+from staylens.sources.tables import read_stage, write_stage
 
 log = logging.getLogger("staylens")
 
@@ -36,9 +40,7 @@ def write_features(spark: SparkSession, base: str) -> tuple[DataFrame, FE.Featur
     snap = Snapshot(spark, base)
     feats, levels = FE.build_features(snap.master, host_dimension(snap.listings))
     stored = write_stage(feats, spark, "ml_features", base)
-    meta = json.dumps({"room_types": levels.room_types, "property_types": levels.property_types})
-    spark.createDataFrame([(meta,)], "levels string").coalesce(1).write.mode("overwrite").text(
-        stage_path(spark, "ml_features_levels", base))
+    write_stage(spark.createDataFrame([(json.dumps(asdict(levels)),)], "levels string"), spark, "ml_features_levels", base)
     counts = {str(r[0]): r[1] for r in stored.groupBy("has_reviews").count().collect()}
     report("build_features has_reviews", counts)
     return stored, levels
@@ -105,27 +107,25 @@ def _fingerprint(split: DataFrame, base: str) -> str:
     """Names the rows, their split and the model settings; the order and partitioning of rows don't matter."""
     row = F.xxhash64("listing_id", "split", "label", "features", "feature_names")
     r = split.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1 << 31)))).first()
-    return hashlib.sha1(json.dumps([base, *r, PR.settings(), SAVED_MODELS]).encode()).hexdigest()
+    return hashlib.sha1(json.dumps([base, *r, PR.settings()]).encode()).hexdigest()
 
 
-def fit_and_compare(spark: SparkSession, split: DataFrame, with_cv: bool) -> tuple[DataFrame, dict, list[str]]:
-    """Fit the three models on train rows and measure them on test rows.
+def fit_and_compare(spark: SparkSession, split: DataFrame, folds: int, folder: str) -> tuple[DataFrame, list[str]]:
+    """Fit the three models on train rows, measure them on test rows and save them in ``folder``.
 
-    Returns the comparison table, the fitted models and their names, best first.
+    With ``folds``, each is cross-validated as well. Returns the comparison
+    table and the model names, best first; ``best`` and ``best_tree`` (for
+    attributions) are saved last, so that finding ``best`` means all are there.
     """
-    train = _train(split).cache()
+    train = PR.fold_column(_train(split), folds=max(folds, 1)).cache()
     test = split.filter(F.col("split") == "test").withColumn("actual_price", F.expm1("label")).cache()
     names = split.select("feature_names").first()[0]
-    estimators = PR.estimators()
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        cv_future = pool.submit(PR.cross_validated_maes, estimators, train) if with_cv else None
-        models = PR.fit_all(estimators, train)
-        cvs = cv_future.result() if cv_future else {}
+    fitted = PR.fit_side_by_side(PR.estimators(), train, [None, *range(folds)])
     rows = []
-    for name, model in models.items():
-        PR.save_model(spark, name, model, name, names)
+    for name, (model, *without_fold) in fitted.items():
+        PR.save_model(spark, f"{folder}/{name}", model, name, names)
         m = PR.regression_metrics(PR.score(model, test, keep=["actual_price"])).first()
-        rows.append((name, m["mae"], m["rmse"], m["mape_pct"], cvs.get(name)))
+        rows.append((name, m["mae"], m["rmse"], m["mape_pct"], PR.held_out_mae(without_fold, train) if folds else None))
     table = spark.createDataFrame(rows, "model string, mae double, rmse double, mape double, cv double")
     mae = round_half_away("mae", 2)
     linear_mae = table.filter(F.col("model") == PR.LINEAR).select(mae).scalar()
@@ -134,59 +134,52 @@ def fit_and_compare(spark: SparkSession, split: DataFrame, with_cv: bool) -> tup
         round_half_away("mape", 1).alias("test_mape_pct"), round_half_away("cv", 2).alias("cv_mae"),
         round_half_away((linear_mae - mae) / linear_mae * F.lit(100.0), 1).alias("pct_improvement_vs_linear"),
     )
-    order = [r[0] for r in sorted(rows, key=lambda r: (r[1], MODEL_ORDER.index(r[0])))]
-    return out, models, order
-
-
-MODEL_ORDER = PR.MODEL_NAMES
-# Kept after a comparison: the best model, and the best tree model for attributions.
-SAVED_MODELS = ["best_tree", "best"]
-
-
-def _save_best(spark: SparkSession, models: dict, order: list[str], names: list[str], fingerprint: str) -> None:
+    order = [r[0] for r in sorted(rows, key=lambda r: (r[1], PR.MODEL_NAMES.index(r[0])))]
     best_tree = next(name for name in order if name != PR.LINEAR)
-    PR.save_model(spark, "best_tree", models[best_tree], best_tree, names)
-    path = PR.save_model(spark, "best", models[order[0]], order[0], names)
-    spark.createDataFrame([(fingerprint,)], "fingerprint string").coalesce(1).write.mode("overwrite").text(
-        f"{path}/fingerprint")
+    PR.save_model(spark, f"{folder}/best_tree", fitted[best_tree][0], best_tree, names)
+    PR.save_model(spark, f"{folder}/best", fitted[order[0]][0], order[0], names)
+    return out, order
 
 
 def train_price_models(spark: SparkSession, base: str) -> DataFrame:
     """Fit, score, cross-validate and compare the three models; keep the best."""
     split = split_matrix(spark, base).cache()
-    table, models, order = fit_and_compare(spark, split, with_cv=True)
-    names = split.select("feature_names").first()[0]
-    _save_best(spark, models, order, names, _fingerprint(split, base))
+    table, order = fit_and_compare(spark, split, folds=5, folder=_fingerprint(split, base))
     report("train_price_models", {"best": order[0]})
     return write_stage(table.coalesce(1), spark, "model_comparison", base)
 
 
-def best_model(spark: SparkSession, base: str):
-    """The saved best model for this snapshot; trained and saved when absent or stale."""
-    split = split_matrix(spark, base).cache()
-    fp = _fingerprint(split, base)
-    path = PR.model_path(spark, "best")
+def saved_model(spark: SparkSession, name: str):
+    """A saved model, its kind and feature names; None when there is none."""
     try:
-        stored = spark.read.text(f"{path}/fingerprint").first()
+        return PR.load_model(spark, name)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        stored = None
-    if stored is None or stored[0] != fp:
-        _, models, order = fit_and_compare(spark, split, with_cv=False)
-        names = split.select("feature_names").first()[0]
-        _save_best(spark, models, order, names, fp)
-    model, name, names = PR.load_model(spark, "best")
-    return model, name, names, split
+
+
+def best_model(spark: SparkSession, base: str, which: str = "best"):
+    """The best model for this snapshot, its kind and feature names, and the split matrix.
+
+    Models are stored under the fingerprint of their rows and settings, so
+    those of other snapshots stay; they are fitted when not there yet.
+    """
+    split = split_matrix(spark, base).cache()
+    folder = _fingerprint(split, base)
+    found = saved_model(spark, f"{folder}/{which}") if saved_model(spark, f"{folder}/best") else None
+    if not found:
+        fit_and_compare(spark, split, folds=0, folder=folder)
+        found = PR.load_model(spark, f"{folder}/{which}")
+    return (*found, split)
 
 
 def model_reload_scores(spark: SparkSession, base: str) -> DataFrame:
     """Score test rows with the model in memory and with a copy saved and loaded in a new session."""
     model, name, names, split = best_model(spark, base)
     test = split.filter(F.col("split") == "test")
-    PR.save_model(spark, "reload_check", model, name, names)
-    other = spark.newSession()
-    reloaded, _, _ = PR.load_model(other, "reload_check")
+    copy = f"reload-{uuid.uuid4().hex}"
+    PR.save_model(spark, copy, model, name, names)
+    reloaded, _, _ = PR.load_model(spark.newSession(), copy)
     before = PR.score(model, test, keep=["listing_id", "features"]).withColumnRenamed(
         "predicted_price", "predicted_before")
     return PR.score(reloaded, before, keep=["listing_id", "predicted_before"]).withColumnRenamed(
@@ -208,12 +201,75 @@ def feature_attributions(spark: SparkSession, base: str) -> DataFrame:
 
     The attributions are stored first, as ranking the features reads them again.
     """
-    _, _, _, split = best_model(spark, base)
-    model, _, names = PR.load_model(spark, "best_tree")
+    model, _, names, split = best_model(spark, base, "best_tree")
     per_row = row_attributions(model, split.filter(F.col("split") == "test"))
     return attribution_table(write_stage(per_row, spark, "feature_attributions", base), names)
 
 
+def save_price_model(spark: SparkSession, listings: DataFrame, calendar: DataFrame, name: str) -> None:
+    """Fit boosted trees to one snapshot and save them as ``name`` with all that features take from other listings.
+
+    That is the category levels, the median rating, the room counts of each
+    room type and the median price of each neighbourhood.
+    """
+    clean = cleaning.clean_listings(listings)
+    master = write_stage(warehouse.enrich_listings(clean, warehouse.calendar_occupancy(calendar)), spark, "model_listings", name)
+    feats, levels = FE.build_features(master, host_dimension(listings))
+    names = FE.feature_names(feats)
+    split = PR.holdout_split(FE.model_matrix(feats, names)).cache()
+    PR.save_model(spark, name, PR.fit(PR.boosted_estimator(), _train(split)), PR.BOOSTED, names)
+    split.unpersist()
+    medians = [F.median(c).alias(f"usual_{c}") for c in cleaning.ROOM_COUNT_COLUMNS]
+    write_stage(spark.createDataFrame([(json.dumps(asdict(levels)),)], "levels string"), spark, "model_levels", name)
+    write_stage(master.groupBy("room_type").agg(*medians).unionByName(master.agg(*medians), allowMissingColumns=True), spark, "model_rooms", name)
+    write_stage(master.select("neighbourhood_cleansed", "neighbourhood_median_price").where("neighbourhood_cleansed is not null").distinct(),
+                spark, "model_neighbourhoods", name)
+
+
+def price_listings(spark: SparkSession, listings: DataFrame, calendar: DataFrame, name: str) -> DataFrame:
+    """Suggest a price for each raw listing with the model saved as ``name``: id, price_clean and predicted_price.
+
+    A suggestion depends on the saved model, the listing's own row and its own
+    calendar rows. Values the model never saw set no indicator, and features
+    that stay null count as 0.
+    """
+    model, _, names = PR.load_model(spark, name)
+    levels = FE.FeatureLevels(**json.loads(read_stage(spark, "model_levels", name).first()["levels"]))
+    rooms = read_stage(spark, "model_rooms", name)
+    overall = rooms.where("room_type is null").drop("room_type").first()
+    counts = cleaning.ROOM_COUNT_COLUMNS
+    rows = cleaning.review_flags(cleaning.clean_flags(cleaning.flag_missing(cleaning.add_clean_price(listings))))
+    rows = warehouse.attach_occupancy(rows, warehouse.calendar_occupancy(calendar))
+    rows = join_small(rows, rooms.where("room_type is not null"), "room_type", "left")
+    rows = rows.withColumns({c: F.coalesce(c, f"usual_{c}", F.lit(overall[f"usual_{c}"])) for c in counts})
+    rows = join_small(rows, read_stage(spark, "model_neighbourhoods", name), "neighbourhood_cleansed", "left")
+    features = FE.align_features(FE.apply_levels(FE.own_columns(rows, "host_is_superhost"), levels), names, "price")
+    return PR.score(model, features, keep=["listing_id", "price"]).select(
+        F.col("listing_id").alias("id"), F.col("price").alias("price_clean"), "predicted_price")
+
+
+def market_transfer(rows: DataFrame, market: str) -> DataFrame:
+    """Fit a price model in each market and measure it in all: train_market, test_market, n_test, mae, rmse, mape_pct.
+
+    ``rows`` are ``feature_rows`` with a ``market`` column of few values.
+    Category levels and the median rating come from the market that a model was
+    trained in; errors are those of hold-out rows, in price units.
+    """
+    spark = rows.sparkSession
+    markets = FE.distinct_values(rows, market)
+
+    def errors(trained: str) -> list[tuple]:
+        levels = FE.learn_levels(rows.where(F.col(market) == trained))
+        matrix = {m: PR.holdout_split(FE.model_matrix(FE.apply_levels(rows.where(F.col(market) == m), levels))) for m in markets}
+        model = PR.fit(PR.boosted_estimator(), _train(matrix[trained]))
+        return [(trained, m, *PR.regression_metrics(PR.score(model, split.where("split = 'test'").withColumn("actual_price", F.expm1("label")), keep=["actual_price"])).first())
+                for m, split in matrix.items()]
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        found = [r for part in pool.map(errors, markets) for r in part]
+    return spark.createDataFrame(found, "train_market string, test_market string, n_test long, mae double, rmse double, mape_pct double")
+
+
 # --- reference SQL (DuckDB) stating what the feature table holds ---------------
 
 def _build_features_sql() -> str:

@@ -16,6 +16,8 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from staylens.sources.schemas import RAW_TABLES
 log = logging.getLogger("staylens")
 
 STAGE_DIR_KEY = "spark.staylens.stageDir"
+VERSIONS = "written long, path string"
 
 
 def table_path(base: str, name: str) -> str:
@@ -66,21 +69,33 @@ def stage_path(spark: SparkSession, name: str, source: str) -> str:
 
 
 def write_stage(df: DataFrame, spark: SparkSession, name: str, source: str, *folders_by: str) -> DataFrame:
-    """Overwrite the Parquet stage ``name`` of ``source`` and return it read back.
+    """Write a new version of the Parquet stage ``name`` of ``source`` and return it read back.
 
     ``folders_by`` names columns whose values get folders of their own.
 
     Reading back means later steps start from stored files rather than the
-    whole upstream plan, so a lost executor recomputes from the stage.
+    whole upstream plan, so a lost executor recomputes from the stage. Every
+    version has its own folder and is listed once it is complete: results
+    based on an earlier one stay readable, and a stopped run leaves no trace.
+    Old versions are kept until whoever runs the warehouse removes them.
     """
-    path = stage_path(spark, name, source)
-    df.write.mode("overwrite").partitionBy(*folders_by).parquet(path)
+    folder = stage_path(spark, name, source)
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.partitionBy(*folders_by).parquet(path)
+    spark.createDataFrame([(time.time_ns(), path)], VERSIONS).coalesce(1).write.mode("append").json(f"{folder}/versions")
     log.info("wrote stage %s at %s", name, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def report_path(spark: SparkSession, name: str, source: str) -> str:
+    """A new folder for a report on ``source``, so that earlier reports stay as they are."""
+    return f"{stage_path(spark, name, source)}/{uuid.uuid4().hex}"
+
+
 def read_stage(spark: SparkSession, name: str, source: str) -> DataFrame:
-    return spark.read.parquet(stage_path(spark, name, source))
+    """The latest complete version of a stage."""
+    versions = spark.read.schema(VERSIONS).json(f"{stage_path(spark, name, source)}/versions")
+    return spark.read.parquet(versions.orderBy(F.desc("written"), "path").first()["path"])
 
 
 def publish_table(df: DataFrame, name: str) -> DataFrame:

@@ -13,14 +13,15 @@ from staylens.operators import cleaning
 
 
 def test_clean_money_parses_and_keeps_missing(spark):
-    df = spark.createDataFrame([("$1,234.00",), (None,), ("nan",), ("$0.00",), ("$300,000.00",)], "price string")
+    df = spark.createDataFrame([("$1,234.00",), (None,), ("-$5.5",), ("$0.00",), ("$300,000.00",)], "price string")
     got = [r[0] for r in df.select(clean_money("price")).collect()]
-    assert got == [1234.0, None, None, 0.0, 300000.0]
+    assert got == [1234.0, None, -5.5, 0.0, 300000.0]
 
 
-def test_clean_money_fails_on_junk(spark):
-    df = spark.createDataFrame([("call me",)], "price string")
-    with pytest.raises((PySparkException, Exception)):
+@pytest.mark.parametrize("text", ["call me", "nan", "12d", "Infinity", "1e3", "", "1.2.3"])
+def test_clean_money_fails_on_junk(spark, text):
+    df = spark.createDataFrame([(text,)], "price string")
+    with pytest.raises(PySparkException, match="unparseable price"):
         df.select(clean_money("price")).collect()
 
 

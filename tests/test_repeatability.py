@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.operators import prediction as PR
-from staylens.plans import pricing, warehouse
-from staylens.sources.tables import publish_table
+from staylens.plans import pricing, quality, warehouse
+from staylens.sources.tables import publish_table, read_stage, write_stage
 from staylens.streaming.incremental import latest_totals
 
 SESSION = """
@@ -53,6 +53,24 @@ def test_results_of_two_snapshots_stay_readable(spark, data_dir):
     assert first.count() == n
 
 
+def test_results_stay_readable_when_a_job_runs_again(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    for job in (warehouse.calendar_occupancy, quality.export_findings_csv, quality.profile_raw_tables):
+        first = job(spark, base)
+        n = first.count()
+        job(spark, f"{data_dir}/odd")
+        assert job(spark, base).count() == first.count() == n
+
+
+def test_a_stage_is_read_in_its_latest_complete_version(spark):
+    for n in (3, 5):
+        write_stage(spark.range(n), spark, "versions_test", "x")
+    failing = spark.range(9).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        write_stage(failing, spark, "versions_test", "x")
+    assert read_stage(spark, "versions_test", "x").count() == 5
+
+
 @pytest.mark.parametrize("estimator", [lambda: PR.forest_estimator(trees=5, depth=5), lambda: PR.boosted_estimator(rounds=4, depth=4)], ids=["forest", "boosted"])
 def test_tree_models_do_not_depend_on_the_layout_of_their_rows(spark, data_dir, estimator):
     split = pricing.split_matrix(spark, f"{data_dir}/sf0.01").cache()
