@@ -197,3 +197,23 @@ def sample_n(df: DataFrame, n: int, key: str, seed: int = 42, top_k_limit: int =
     band = keyed.filter((F.col("__h") >= lo) & (F.col("__h") <= hi))
     rest = band.orderBy("__h", key).limit(n - taken)
     return below.unionByName(rest).drop("__h")
+
+
+def group_medians(df: DataFrame, by: str, col: str, name: str) -> DataFrame:
+    """The exact median of ``col`` per value of ``by`` (null is a value), as ``name``; null without values.
+
+    An approximate median, whose error is bounded, tells where the middle ranks
+    lie. Only the values near them are put in order, so that no task holds a
+    whole group even where nearly every value is distinct.
+    """
+    rows = df.select(F.col(by).alias("_by"), F.col(col).alias("_v")).where("_v is not null")
+    near = rows.groupBy(F.col("_by").alias("_group")).agg(
+        F.count(F.lit(1)).alias("_size"), F.percentile_approx("_v", [0.499, 0.501], 10_000).alias("_range"))
+    # Smaller values are counted under null, which comes first
+    value = F.when(F.col("_v") >= F.col("_range")[0], F.col("_v"))
+    counts = (rows.join(near, F.col("_by").eqNullSafe(F.col("_group"))).where(F.col("_v") <= F.col("_range")[1])
+              .groupBy("_group", "_size", value.alias("_value")).agg(F.count(F.lit(1)).alias("_n")))
+    upto = F.sum("_n").over(Window.partitionBy("_group").orderBy(F.asc_nulls_first("_value")))
+    middle = (counts.withColumn("_upto", upto)
+              .where((F.col("_upto") >= F.floor((F.col("_size") + 1) / 2)) & (F.col("_upto") - F.col("_n") < F.floor(F.col("_size") / 2) + 1)))
+    return middle.groupBy(F.col("_group").alias(by)).agg(((F.min("_value") + F.max("_value")) / 2).alias(name))
