@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from staylens.functions.languages import language, letters, writing_system
 from staylens.operators import sentiment as SE
+from staylens.operators.review_learning import learn_word_effects, listing_fold, score_with_effects
 from staylens.plans.base import Snapshot
+from staylens.sources.tables import read_stage, write_stage
 
 
 def prepare_review_sample(spark: SparkSession, base: str, n: int = 5000, seed: int = 42,
@@ -27,6 +29,23 @@ def score_review_sentiment(spark: SparkSession, base: str, scorer: SE.Scorer | N
     return SE.score_reviews(whole, scorer).withColumn("comment_text", F.substring("comment_text", 1, 500))
 
 
+def learn_review_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Score every review by words whose effect is learned from the ratings of other listings.
+
+    The learned effects are stored for ``score_later_reviews``.
+    """
+    snap = Snapshot(spark, base)
+    reviews = snap.reviews.where("comments is not null").select("id", "listing_id", "comments").dropDuplicates(["id"])
+    ratings = snap.listings.groupBy(F.col("id").alias("listing_id")).agg(F.max("review_scores_rating").alias("rating"))
+    effects = write_stage(learn_word_effects(reviews, ratings), spark, "review_word_effects", base)
+    return score_with_effects(reviews, effects, listing_fold())
+
+
+def score_later_reviews(spark: SparkSession, reviews: DataFrame, base: str) -> DataFrame:
+    """Score reviews (id, listing_id, comments) that came after the snapshot ``base``, with what was learned there."""
+    return score_with_effects(reviews.where("comments is not null"), read_stage(spark, "review_word_effects", base))
+
+
 def review_language_mix(spark: SparkSession, base: str) -> DataFrame:
     """Reviews per year, writing system and language, to size what a multilingual sentiment model must handle."""
     text = F.regexp_replace(F.coalesce("comments", F.lit("")), r"(?i)<br\s*/?>", " ")
