@@ -56,6 +56,42 @@ def test_recall_in_large_groups(spark, size):
     assert np.mean([r["component_id"] == known[r["vec_id"]][1] for r in found]) >= 0.98
 
 
+@pytest.mark.parametrize("size", [64, 384])
+def test_pairs_just_similar_enough_among_vectors_with_a_common_direction(spark, size):
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(4_000, size)) + random.normal(size=size)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    turn = random.normal(size=(1_000, size))
+    turn -= (turn * vectors[:1_000]).sum(axis=1, keepdims=True) * vectors[:1_000]
+    turn /= np.linalg.norm(turn, axis=1, keepdims=True)
+    cosine = random.uniform(0.901, 0.92, size=(1_000, 1))
+    vectors[1_000:2_000] = cosine * vectors[:1_000] + np.sqrt(1 - cosine ** 2) * turn
+    rows = list(enumerate(vectors.tolist()))
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sum(r["n_links"] for r in found) >= 0.95 * sum(n for n, _ in brute_force(rows).values())
+
+
+def test_share_of_comparisons_falls_as_the_table_grows():
+    random, shares = np.random.default_rng(5), []
+    for n in (4_000, 64_000):
+        sample = random.normal(size=(6_000, 64)) + 1
+        sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+        pivots = embedding_dedup.Pivots(sample, max(embedding_dedup.LEAST_PIVOTS, 2 * int(n ** 0.5)), 0.9)
+        nearest, shared = embedding_dedup.choose_setting(pivots, sample[:2_000], 0.9, 0.97)
+        near = pivots.nearest(sample[:1_000], nearest)
+        names = np.zeros((1_000, len(pivots.vectors)))
+        np.put_along_axis(names, near, 1, axis=1)
+        shares.append((np.triu(names @ names.T, 1) >= shared).mean())
+    assert shares[1] < shares[0] < 0.02
+
+
+def test_vectors_without_an_id_link_others(spark):
+    angles = [(3, 0.0), (None, 0.4), (2, 0.8), (None, 2.5), (None, 2.6)]
+    df = spark.createDataFrame([(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in angles], "vec_id long, embedding array<double>")
+    found = sorted((r["vec_id"] or 0, r["n_links"], r["component_id"] or 0) for r in near_duplicate_vectors(df).collect())
+    assert found == [(0, 1, 0), (0, 1, 0), (0, 2, 2), (2, 1, 2), (3, 1, 2)]
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     given = [[1, 0, 0], [2, 0, 0], [1, 0, 0], [0, 1, 0], [0, 1, 0.1], [-1, 0, 0], None, [], [0, 0, 0], [nan, 1, 0], [inf, 0, 0], [None, 1, 0],
