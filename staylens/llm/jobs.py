@@ -71,7 +71,7 @@ def shard_documents(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = _table(spark, snapshot_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    return assign_shards(rows, ["doc_id"], 16).select(
+    return assign_shards(rows, ["doc_id", "size", "text_crc32"], 16).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -54,12 +54,14 @@ def assign_shards(rows: DataFrame, order: list[str], shards: int, seed: int = 0)
     ``order`` names columns that tell rows apart; their values, not the
     partitioning, decide the result. Null values are ordinary values here, and
     rows equal in all of them take neighbouring numbers in either order.
-    Columns named shard or slot are replaced. An empty table stays empty.
+    Columns named shard or slot are replaced; all others are kept, whatever
+    their names. An empty table stays empty.
     """
     rows = rows.drop("shard", "slot")
     n = rows.count()
-    place = permute(F.col("_number"), n, seed)
-    return (number_rows(rows, order, "_number").withColumn("_place", place)
-            .withColumn("shard", (F.col("_place") % shards).cast("int"))
-            .withColumn("slot", F.expr(f"_place div {shards}"))
-            .drop("_number", "_place"))
+    keys = [F.col(f"`{c}`").alias(f"key_{i}") for i, c in enumerate(order)]
+    # The caller's columns travel as one, so that none can clash with those used here
+    numbered = number_rows(rows.select(F.struct("*").alias("row"), *keys), [f"key_{i}" for i in range(len(order))], "number")
+    place = permute(F.col("number"), n, seed)
+    return numbered.withColumn("place", place).select(
+        "row.*", (F.col("place") % shards).cast("int").alias("shard"), F.expr(f"place div {shards}").alias("slot"))

@@ -35,3 +35,20 @@ def test_odd_rows(spark):
     rows = assign_shards(docs, ["doc_id", "text"], 4).collect()
     assert sorted((r["shard"], r["slot"]) for r in rows) == sorted((i % 4, i // 4) for i in range(docs.count()))
     assert assign_shards(documents(spark, []), ["doc_id"], 4).count() == 0
+
+
+def test_columns_with_any_name_are_kept(spark):
+    names = ["_hash", "_part", "_number", "_place", "_group", "row", "number", "place", "key_0", "a.b", "slot"]
+    rows = spark.range(50).select("id", *[(F.col("id") * i).alias(name) for i, name in enumerate(names)])
+    found = assign_shards(rows, ["id", "a.b"], 4)
+    assert found.columns == ["id", *names[:-1], "shard", "slot"]
+    assert sorted(tuple(r)[:-2] for r in found.collect()) == [(k, *[k * i for i in range(len(names) - 1)]) for k in range(50)]
+
+
+def test_places_follow_from_numbers(spark):
+    """Shard and slot of every row against a plain restatement: number by hash, permute, deal in turn."""
+    rows = spark.range(203).select("id", F.xxhash64("id").alias("hash")).collect()
+    place = {r["id"]: r["place"] for r in spark.range(203).withColumn("place", permute(F.col("id"), 203, 9)).collect()}
+    order = sorted(rows, key=lambda r: (r["hash"] % 1024, r["hash"]))
+    expected = {r["id"]: (place[i] % 7, place[i] // 7) for i, r in enumerate(order)}
+    assert {r["id"]: (r["shard"], r["slot"]) for r in assign_shards(spark.range(203), ["id"], 7, seed=9).collect()} == expected
