@@ -6,7 +6,8 @@ rows already seen - still counts. Each micro-batch's changed totals are
 written under ``updates/batch_id=<n>``, replacing that folder when a batch is
 replayed after a restart, and the checkpoint records which input files were
 consumed; together a stop at any point neither loses nor double-counts rows.
-The current table, the latest total per key, is written after each run.
+The current table, the latest total per key, is written after each run: the
+one before with the updates since merged in, so that a run reads no update twice.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,7 @@ from staylens.sources.tables import stage_root
 log = logging.getLogger("staylens")
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+MERGED = "upto int, path string"  # current tables and the last batch that each includes
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -64,21 +67,37 @@ def run_update_stream(aggregated: DataFrame, out_dir: str, name: str, available_
 
 
 def latest_totals(spark: SparkSession, out_dir: str, key: str, schema: str) -> DataFrame:
-    """Write the latest total of every key as the current table and return it.
+    """The latest total of every key, from the last current table and the updates after it.
 
-    Each call writes a folder of its own, named by the last batch, so results
-    read earlier stay whole. Before the first batch the
-    table is empty; any other read error is raised.
+    Each new table gets a folder of its own and is listed once it is complete,
+    so results read earlier stay whole. Without new updates the last table is
+    returned as it is. Before the first batch the table is empty; any other
+    read error is raised.
     """
-    try:
-        updates = spark.read.parquet(f"{out_dir}/updates")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    updates = _read_if_there(lambda: spark.read.parquet(f"{out_dir}/updates"))
+    if updates is None:
         return spark.createDataFrame([], schema)
+    listed = _read_if_there(lambda: spark.read.schema(MERGED).json(f"{out_dir}/merged"))
+    before = listed.orderBy(F.desc("upto"), "path").first() if listed is not None else None
+    if before:
+        updates = updates.where(F.col("batch_id") > before["upto"])
     last = updates.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return spark.read.parquet(before["path"]) if before else spark.createDataFrame([], schema)
+    if before:
+        updates = updates.unionByName(spark.read.parquet(before["path"]).withColumn("batch_id", F.lit(before["upto"])))
     current = (updates.groupBy(key).agg(F.max_by(F.struct(*[c for c in updates.columns if c not in (key, "batch_id")]), "batch_id").alias("latest"))
                .select(key, "latest.*"))
     path = f"{out_dir}/current/batch-{last}-{uuid.uuid4().hex[:8]}"
     current.write.parquet(path)
+    spark.createDataFrame([(last, path)], MERGED).coalesce(1).write.mode("append").json(f"{out_dir}/merged")
     return spark.read.parquet(path)
+
+
+def _read_if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None when its path does not exist."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise

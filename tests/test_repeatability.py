@@ -90,3 +90,18 @@ def test_a_damaged_update_folder_is_an_error(spark, tmp_path):
     (tmp_path / "updates" / "batch_id=0" / "part-0.parquet").write_bytes(b"not parquet")
     with pytest.raises(Exception):
         latest_totals(spark, str(tmp_path), "k", "k string, n long").count()
+
+
+def test_a_merged_update_is_not_read_again(spark, tmp_path):
+    def update(batch, rows):
+        spark.createDataFrame(rows, "k string, n long").write.mode("overwrite").parquet(f"{tmp_path}/updates/batch_id={batch}")
+
+    def totals():
+        return {r["k"]: r["n"] for r in latest_totals(spark, str(tmp_path), "k", "k string, n long").collect()}
+
+    update(0, [("a", 1), ("b", 1)])
+    update(1, [("a", 2)])
+    assert totals() == totals() == {"a": 2, "b": 1}
+    update(0, [("a", 100), ("b", 100)])  # only a read of merged updates would notice
+    update(2, [("c", 5), ("a", 3)])
+    assert totals() == {"a": 3, "b": 1, "c": 5}
