@@ -2,8 +2,8 @@
 
 The archive does not depend on partitioning or on the run: records are dealt
 into shards by ranges of their id, chosen from exact byte counts, and sorted
-within them; a range too large for one shard is dealt over several by a hash of
-its rows; a shard rolls over to a new file when its compressed size reaches
+within them; only rows with equal ids or without one are dealt over several
+shards by a hash, when they are too large for one; a shard rolls over to a new file when its compressed size reaches
 a limit; headers and digests are made anew from the content.
 
 Files are written under temporary names and renamed when complete. The manifest,
@@ -22,11 +22,11 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.membership import flag_possible
@@ -66,23 +66,33 @@ def record(record_id: int | None, url: str | None, payload: bytes | None, size:
     return "\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def _shards(narrow: DataFrame, shard_bytes: int) -> tuple[DataFrame, Callable[[str], Column]]:
-    """(_range, shard, _parts) for ranges of ids, and the expression that gives an id's range.
+def _with_shards(records: DataFrame, narrow: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add ``shard`` to ``records``, whose ids and sizes ``narrow`` holds as well.
 
-    Neighbouring small ranges share a shard. A range over ``shard_bytes``, as
-    of rows without an id or of unevenly spread ids, takes ``_parts`` shards from
-    ``shard`` on.
+    Ids are cut into ranges, and a range over ``shard_bytes`` once more between
+    its own smallest and largest id. Neighbouring small ranges share a shard. What
+    is still too large, as rows with equal ids or without one, takes several
+    shards by a hash of its rows. The tables of ranges, which are broadcast, have
+    up to ``RANGES`` rows and a few per shard.
     """
     ends = narrow.agg(F.min("_id"), F.max("_id")).first()
     low, width = int(ends[0] or 0), (int(ends[1] or 0) - int(ends[0] or 0)) // RANGES + 1
-    range_of = lambda i: F.coalesce(F.expr(f"({i} - {low}) div {width}"), F.lit(-1))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # over at most RANGES + 1 rows
-    sizes = narrow.groupBy(range_of("_id").alias("_range")).agg(F.sum("_size").alias("_bytes"))
+    range_of = F.coalesce(F.expr(f"(_id - {low}) div {width}"), F.lit(-1))
+    cuts = store(narrow.groupBy(range_of.alias("_range")).agg(F.sum("_size").alias("_bytes"), F.min("_id").alias("_low"), F.max("_id").alias("_high"))
+                 .select("_range", "_low", F.when(F.col("_bytes") > shard_bytes, F.expr(f"(_high - _low) div (4 * (_bytes div {shard_bytes} + 1)) + 1")).alias("_width")), "id-ranges")
+
+    def cut(rows: DataFrame) -> DataFrame:
+        return (rows.withColumn("_own", range_of).join(F.broadcast(cuts), F.col("_own") == F.col("_range"))
+                .withColumn("_piece", F.coalesce(F.expr("(_id - _low) div _width"), F.lit(0))).drop("_range", "_low", "_width"))
+
+    before = Window.orderBy("_own", "_piece").rowsBetween(Window.unboundedPreceding, -1)
     last = F.expr(f"cast((_before + _bytes) div {shard_bytes} as int)")
-    shards = (sizes.withColumn("_before", F.coalesce(F.sum("_bytes").over(before), F.lit(0)))
+    shards = (cut(narrow).groupBy("_own", "_piece").agg(F.sum("_size").alias("_bytes"))
+              .withColumn("_before", F.coalesce(F.sum("_bytes").over(before), F.lit(0)))
               .withColumn("shard", F.expr(f"cast(_before div {shard_bytes} as int)"))
-              .select("_range", "shard", F.when(F.col("_bytes") > shard_bytes, last - F.col("shard") + 1).otherwise(1).alias("_parts")))
-    return shards, range_of
+              .select("_own", "_piece", "shard", F.when(F.col("_bytes") > shard_bytes, last - F.col("shard") + 1).otherwise(1).alias("_parts")))
+    return cut(records).join(F.broadcast(shards), ["_own", "_piece"]).withColumn(
+        "shard", (F.col("shard") + F.pmod(F.xxhash64("_id", "_url", "_sha1"), F.col("_parts"))).cast("int"))
 
 
 def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", shard_bytes: int = 256 << 20, file_bytes: int = 16 << 20,
@@ -111,10 +121,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     columns = ["_id", "_url", "_size", "_sha1", "_refers", "_body"]
     records = flagged.where("not _maybe").withColumn("_refers", F.lit(None).cast("long")).select(columns).unionByName(checked.select(columns))
 
-    shards, range_of = _shards(narrow, shard_bytes)
-    dealt = (records.withColumn("_own", range_of("_id")).join(F.broadcast(shards), F.col("_own") == F.col("_range"))
-             .withColumn("shard", (F.col("shard") + F.pmod(F.xxhash64("_id", "_url", "_sha1"), F.col("_parts"))).cast("int"))
-             .select("shard", *columns).repartition("shard").sortWithinPartitions("shard", "_id", "_url", "_sha1"))
+    dealt = _with_shards(records, narrow, shard_bytes).select("shard", *columns).repartition("shard").sortWithinPartitions("shard", "_id", "_url", "_sha1")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = file_system(folder)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import gzip
+import re
 import hashlib
 from collections import defaultdict
 
@@ -81,3 +82,15 @@ def test_unevenly_spread_ids_take_several_shards(spark):
     shards = write_archive(pages, folder, shard_bytes=20_000).groupBy("shard").sum("records").collect()
     assert len(shards) > 10 and max(r[1] for r in shards) < 60 and sum(r[1] for r in shards) == 301
     assert sorted(r["payload"].decode() for r in read_archive(spark, folder).collect()) == sorted(r[2] for r in rows)
+
+
+def test_shards_hold_separate_id_ranges_where_ids_lie_close_together(spark):
+    rows = [(i, f"http://a.example/{i}", f"{i} " * 300) for i in range(600)] + [(1 << 60, "far", "away")]
+    folder = new_folder(spark, "warc-test")
+    write_archive(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), folder, shard_bytes=40_000)
+    ids = {}
+    for name, data in files(spark, folder).items():
+        found = re.findall(r"WARC-Record-ID: <urn:x-record:(\d+)>", gzip.decompress(data).decode())
+        ids.setdefault(name.split("-")[1], []).extend(map(int, found))
+    assert len(ids) > 10
+    assert [i for shard in sorted(ids) for i in ids[shard]] == [r[0] for r in rows]
