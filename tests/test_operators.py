@@ -94,6 +94,21 @@ def test_silhouette_matches_brute_force_with_repeated_rows(spark):
     assert est["silhouette"] == pytest.approx(got["silhouette"], rel=1e-9)
 
 
+def test_silhouette_meets_all_blocks_over_many_partitions(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 2))
+    labels = rng.integers(0, 3, 300)
+    df = spark.createDataFrame([(*map(float, r), int(c)) for r, c in zip(x, labels)], "a double, b double, cluster int")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        got = S.silhouette(df, ["a", "b"], "cluster", block_size=50).first()
+    finally:
+        spark.conf.set(key, before)
+    assert got["silhouette"] == pytest.approx(_brute_silhouette(x, labels), rel=1e-9)
+
+
 def test_silhouette_single_cluster_is_null(spark):
     df = spark.createDataFrame([(0, 1.0), (0, 2.0)], "cluster int, a double")
     assert S.silhouette(df, ["a"], "cluster").first()["silhouette"] is None
