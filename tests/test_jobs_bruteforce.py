@@ -11,7 +11,7 @@ from staylens.functions import distributions as D
 from staylens.operators import features as FE
 from staylens.operators import prediction as PR
 from staylens.operators import sentiment as SE
-from staylens.plans import inference, pricing, reviews, segments
+from staylens.plans import inference, market, pricing, reviews, segments
 from staylens.plans.base import Snapshot, valid
 
 
@@ -120,3 +120,11 @@ def test_divergence_extremes_match_sorting(spark):
     low = pdf.sort_values(["divergence", "listing_id"], ascending=[True, True]).head(3)["listing_id"].tolist()
     assert got[got.side == "high"].sort_values("rank")["listing_id"].tolist() == high
     assert got[got.side == "low"].sort_values("rank")["listing_id"].tolist() == low
+
+
+def test_booking_pace_sends_no_calendar_to_every_executor(spark, capsys):
+    nights = "SELECT * FROM VALUES (1L, DATE'2025-01-01', 't'), (1L, DATE'2025-01-09', '{}'), (2L, DATE'2025-01-01', 'f') AS c(listing_id, date, available)"
+    pace = market.booking_pace(spark.sql(nights.format("t")), spark.sql(nights.format("f")))
+    pace.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(tuple(r) for r in pace.collect()) == [(0, 2, 1, 0, 0, 0.0), (1, 1, 1, 1, 0, 100.0)]
