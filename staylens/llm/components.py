@@ -23,12 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = _state(links)
     while state[0]:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        # Stored first, so that the join broadcasts the minima while they are small and can split a large group when not
+        # Stored first, so that the join can split a large group; merged, as small files of minima can hold more rows than the driver's memory
         least = store(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least-neighbours")
-        large = store(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(),
+        large = store(both.where("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(),
                       "large-star")
         least = store(large.groupBy("u").agg(F.min("v").alias("m")), "least-neighbours")
-        small = large.join(least, "u")
+        small = large.join(least.hint("merge"), "u")
         links = store(small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                       .unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "small-star")
         before, state = state, _state(links)

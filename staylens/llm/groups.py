@@ -25,7 +25,8 @@ def split_groups(rows: DataFrame, key: str, item: str, block_rows: int) -> DataF
     """
     sizes = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     blocks = F.ceil(F.col("_n") / block_rows).cast("int")
-    return (rows.join(sizes, F.col(key) == F.col("_key"))
+    # merged, as the sizes of many small groups would fill the driver's memory when sent to every executor
+    return (rows.join(sizes.hint("merge"), F.col(key) == F.col("_key"))
             .withColumn("_blocks", blocks)
             .withColumn("_own", F.pmod(F.xxhash64(item), F.col("_blocks")).cast("int"))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))

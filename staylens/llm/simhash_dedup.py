@@ -148,14 +148,15 @@ def near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = 4, id_col:
     own included. Documents without an id link others like any document but
     never name a component; it is null where none has an id.
     """
+    # joins are merged: tables of ids are small files, but sent to every executor they would fill the driver's memory
     prints = store(fingerprints(docs, words, id_col, text_col), "fingerprints")
     nodes = store(prints.groupBy("_print").agg(F.min("_id").alias("_least")), "fingerprint-nodes")
     found = connected_components(_links(nodes.select(F.col("_print").alias("_node"), "_print"), most_bits))
-    grouped = store(nodes.join(found, F.col("_print") == F.col("node"), "left")
+    grouped = store(nodes.join(found.hint("merge"), F.col("_print") == F.col("node"), "left")
                     .select(F.col("_print").alias("_same"), "_least", F.coalesce("component", "_print").alias("_group")), "fingerprint-groups")
     least = store(grouped.groupBy(F.col("_group").alias("_g")).agg(F.min("_least").alias("component_id")), "group-ids")
-    named = store(grouped.join(least, F.col("_group") == F.col("_g")).select("_same", "component_id"), "fingerprint-components")
-    return (prints.join(named, F.col("_print") == F.col("_same"))
+    named = store(grouped.join(least.hint("merge"), F.col("_group") == F.col("_g")).select("_same", "component_id"), "fingerprint-components")
+    return (prints.join(named.hint("merge"), F.col("_print") == F.col("_same"))
             .select(F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
