@@ -5,9 +5,12 @@ Frequencies come from suffix trees built group by group, after Mansour et al.,
 Strings" (2011):
 
 - Vertical partitioning starts from the frequent prefixes of one and two words.
-  A longer phrase can only be frequent where all its neighbouring words form
-  frequent pairs, so only suffixes that begin with two such pairs go on, cut off
-  at the longest phrase or at the first rare pair. Equal suffixes are one leaf.
+  A phrase can only be frequent where all its neighbouring words form frequent
+  pairs, so only suffixes that begin with such a pair go on, cut off at the
+  longest phrase or at the first rare pair. Equal suffixes are one leaf.
+- Most pairs are rare. To tell them apart, pairs are counted by a 32-bit hash
+  alone, which takes far less room than their words; the tree then counts the
+  remaining ones exactly.
 - Leaves are grouped by prefix. A prefix with more leaves than the memory
   budget is extended by a word, again and again, so that no group outgrows it.
 - Each group builds its part of the tree on its own from its sorted leaves; the
@@ -37,15 +40,15 @@ SMALL_PREFIX = 1_000  # prefixes with no more leaves are never extended
 FILTER_BITS = 24
 
 
-def _hashes(words: Words, seed: int) -> np.ndarray:
-    """The hash of each vocabulary entry; 0 stands for no word."""
-    values = [xxhash.xxh64_intdigest(w, seed) or 1 for w in words.vocabulary.to_pylist()]
+def _hashes(values: pa.Array, seed: int) -> np.ndarray:
+    """The hash of each value; 0 stands for no word."""
+    values = [xxhash.xxh64_intdigest(v, seed) or 1 for v in values.to_pylist()]
     return np.array(values, np.uint64).view(np.int64)
 
 
 def _per_text(docs: DataFrame, text_col: str, lang_col: str, seed: int, schema: str,
-              work: Callable[[Words, np.ndarray, np.ndarray], dict]) -> DataFrame:
-    """Apply ``work`` to the words, their languages' numbers and the vocabulary's hashes; it returns columns for ``schema``."""
+              work: Callable[[Words, np.ndarray, np.ndarray, np.ndarray], dict]) -> DataFrame:
+    """Apply ``work`` to the words, their languages' numbers, and the hashes of languages and vocabulary; it returns columns for ``schema``."""
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,8 +56,9 @@ def _per_text(docs: DataFrame, text_col: str, lang_col: str, seed: int, schema:
             langs = batch["lang"].dictionary_encode()
             words = split_words(batch["_text"], TABLE)
             if len(words.codes):
-                found = work(words, langs.indices.to_numpy().astype(np.int64)[words.text], _hashes(words, seed))
-                found["lang"] = langs.dictionary.take(pa.array(found["lang"]))
+                found = work(words, langs.indices.to_numpy().astype(np.int64)[words.text], _hashes(langs.dictionary, seed), _hashes(words.vocabulary, seed))
+                if "lang" in found:
+                    found["lang"] = langs.dictionary.take(pa.array(found["lang"]))
                 yield pa.RecordBatch.from_pydict(found)
 
     return rows.mapInArrow(run, schema)
@@ -65,8 +69,10 @@ def _frequent(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return (first.view(np.uint64) ^ (second.view(np.uint64) >> np.uint64(7))).view(np.int64)
+def _pair_hashes(words: Words, lang: np.ndarray, langs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A hash of each word, the next one and their language; ``langs`` holds the languages' hashes."""
+    chain = hashes[words.codes].view(np.uint64)
+    return (chain[:-1] ^ (chain[1:] >> np.uint64(7)) ^ (langs[lang[:-1]].view(np.uint64) >> np.uint64(13))).view(np.int64)
 
 
 def filter_bits(members: DataFrame, hashed: Column) -> np.ndarray:
@@ -85,7 +91,7 @@ def filter_bits(members: DataFrame, hashed: Column) -> np.ndarray:
 def count_words(docs: DataFrame, text_col: str, lang_col: str, least: int) -> tuple[DataFrame, int]:
     """Stored (lang, word, hash, n) for all words, and the seed of the hashes."""
     for seed in count():
-        def work(words: Words, lang: np.ndarray, hashes: np.ndarray) -> dict:
+        def work(words: Words, lang: np.ndarray, langs: np.ndarray, hashes: np.ndarray) -> dict:
             size = len(words.vocabulary)
             keys, n = np.unique(lang * size + words.codes, return_counts=True)
             at = keys % size
@@ -103,28 +109,30 @@ def shared_hashes(counted: DataFrame, least: int) -> DataFrame:
     return counted.groupBy("lang", "hash").agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).where((F.col("words") > 1) & (F.col("n") >= least))
 
 
-def count_pairs(docs: DataFrame, text_col: str, lang_col: str, seed: int, frequent: np.ndarray, least: int) -> DataFrame:
-    """Stored (lang, w1, w2, n) for all neighbouring words that occur together ``least`` times or more."""
-    def work(words: Words, lang: np.ndarray, hashes: np.ndarray) -> dict:
-        size, codes = len(hashes), words.codes
-        known = _frequent(frequent, hashes)[codes]
-        at = np.flatnonzero(known[:-1] & known[1:] & (words.piece[:-1] == words.piece[1:]))
-        keys, n = np.unique((lang[at] * size + codes[at]) * size + codes[at + 1], return_counts=True)
-        return {"lang": keys // size // size, "w1": hashes[keys // size % size], "w2": hashes[keys % size], "n": n}
+def frequent_pairs(docs: DataFrame, text_col: str, lang_col: str, seed: int, frequent: np.ndarray, least: int) -> DataFrame:
+    """Stored 32-bit hashes of neighbouring words that occur together ``least`` times or more.
 
-    pairs = _per_text(docs, text_col, lang_col, seed, "lang string, w1 long, w2 long, n long", work)
-    return store(pairs.groupBy("lang", "w1", "w2").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "word-pairs")
+    Rare pairs that share a hash may be among them; none that is frequent is missing.
+    """
+    def work(words: Words, lang: np.ndarray, langs: np.ndarray, hashes: np.ndarray) -> dict:
+        known = _frequent(frequent, hashes)[words.codes]
+        inside = known[:-1] & known[1:] & (words.piece[:-1] == words.piece[1:])
+        pairs, n = np.unique(_pair_hashes(words, lang, langs, hashes)[inside].astype(np.int32), return_counts=True)
+        return {"pair": pairs, "n": n}
+
+    pairs = _per_text(docs, text_col, lang_col, seed, "pair int, n long", work)
+    return store(pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("pair"), "word-pairs")
 
 
 def suffix_leaves(docs: DataFrame, text_col: str, lang_col: str, seed: int, frequent: np.ndarray, depth: int) -> DataFrame:
-    """Stored (lang, w1 ... w``depth``, n): distinct suffixes of three words or more, cut off at ``depth`` or a rare pair."""
+    """Stored (lang, w1 ... w``depth``, n): distinct suffixes of two words or more, cut off at ``depth`` or a rare pair."""
     columns = [f"w{i + 1}" for i in range(depth)]
 
-    def work(words: Words, lang: np.ndarray, hashes: np.ndarray) -> dict:
+    def work(words: Words, lang: np.ndarray, langs: np.ndarray, hashes: np.ndarray) -> dict:
         chain = hashes[words.codes]
         linked = np.zeros(len(chain) + depth, bool)
-        linked[:len(chain) - 1] = (words.piece[:-1] == words.piece[1:]) & _frequent(frequent, _pair_hash(chain[:-1], chain[1:]))
-        at = np.flatnonzero(linked[:-1] & linked[1:])
+        linked[:len(chain) - 1] = (words.piece[:-1] == words.piece[1:]) & _frequent(frequent, _pair_hashes(words, lang, langs, hashes))
+        at = np.flatnonzero(linked)
         found, inside = {"lang": lang[at]}, np.ones(len(at), bool)
         for i, name in enumerate(columns):
             found[name] = np.where(inside, chain[np.minimum(at + i, len(chain) - 1)], 0)
@@ -158,7 +166,7 @@ def group_leaves(leaves: DataFrame, depth: int, budget: int) -> tuple[DataFrame,
 
 
 def subtree_counts(leaves: DataFrame, depth: int, least: int, budget: int = GROUP_LEAVES) -> DataFrame:
-    """(lang, phrase, a) for the tree's nodes of three words or more with a total of ``least`` or more."""
+    """(lang, phrase, a) for the tree's nodes of two words or more with a total of ``least`` or more."""
     columns = [f"w{i + 1}" for i in range(depth)]
     grouped, groups = group_leaves(leaves, depth, budget)
 
@@ -173,7 +181,7 @@ def subtree_counts(leaves: DataFrame, depth: int, least: int, budget: int = GROU
         change[1:] = np.diff(langs.indices.to_numpy()) != 0
         for d in range(depth):
             change[1:] |= words[1:, d] != words[:-1, d]
-            if d < 2:
+            if d < 1:
                 continue
             starts = np.flatnonzero(change)
             totals = np.add.reduceat(rows["n"].to_numpy(), starts)
@@ -230,13 +238,9 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int =
     """
     words, seed = count_words(docs, text_col, lang_col, least)
     frequent = words.where(F.col("n") >= least)
-    pairs = count_pairs(docs, text_col, lang_col, seed, filter_bits(frequent, F.col("hash")), least)
-    phrases = pairs.select("lang", F.array("w1", "w2").alias("phrase"), F.col("n").alias("a"))
-    if longest > 2:
-        mixed = F.col("w1").bitwiseXOR(F.shiftrightunsigned("w2", 7))
-        leaves = suffix_leaves(docs, text_col, lang_col, seed, filter_bits(pairs, mixed), longest)
-        phrases = phrases.unionByName(subtree_counts(leaves, longest, least))
-    phrases = store(phrases, "phrases")
+    pairs = frequent_pairs(docs, text_col, lang_col, seed, filter_bits(frequent, F.col("hash")), least)
+    leaves = suffix_leaves(docs, text_col, lang_col, seed, filter_bits(pairs, F.col("pair").cast("long")), longest)
+    phrases = store(subtree_counts(leaves, longest, least), "phrases")
     singles = frequent.select("lang", F.array("hash").alias("phrase"), F.col("n").alias("a"))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     scored = score_cuts(without_parts(phrases), phrases.unionByName(singles), totals)

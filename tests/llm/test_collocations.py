@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.rows import documents
 from staylens.llm import collocations as module
-from staylens.llm.collocations import collocations, shared_hashes
+from staylens.llm.collocations import collocations, frequent_pairs, shared_hashes
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -74,3 +74,12 @@ def test_finds_words_that_share_a_hash(spark):
     counted = spark.createDataFrame([("en", "a", 1, 3), ("en", "b", 1, 2), ("fr", "a", 1, 9), ("en", "c", 2, 9)], "lang string, word string, hash long, n long")
     assert [r["hash"] for r in shared_hashes(counted, 5).collect()] == [1]
     assert shared_hashes(counted, 6).count() == 0
+
+
+def test_pairs_are_sifted_by_a_short_hash(spark):
+    """Each language on its own, and without moving the words."""
+    docs = spark.createDataFrame([("a b, c d", "en")] * 6 + [("a b", "fr")] * 4 + [("c d", "fr")] * 3, "text string, lang string")
+    every = np.full(1 << (module.FILTER_BITS - 6), -1, np.int64).view(np.uint64)
+    for least, expected in [(3, 4), (4, 3), (6, 2), (7, 0)]:
+        pairs = frequent_pairs(docs, "text", "lang", 0, every, least)
+        assert pairs.dtypes == [("pair", "int")] and pairs.count() == expected
