@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -128,3 +130,32 @@ def test_booking_pace_sends_no_calendar_to_every_executor(spark, capsys):
     pace.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert sorted(tuple(r) for r in pace.collect()) == [(0, 2, 1, 0, 0, 0.0), (1, 1, 1, 1, 0, 100.0)]
+
+
+def test_unavailable_spells_over_long_calendars(spark, tmp_path, capsys):
+    """Runs of any length around 1970 and later, repeated and contradicting rows, without a row per date in memory."""
+    random = np.random.default_rng(5)
+    rows = []
+    for listing, start, chance in [(1, -150, 0.5), (2, 19_000, 0.98), (3, 19_007, 1.0), (None, 64, 0.7), (4, 128, 0.0)]:
+        for day in range(start, start + 300):
+            if random.random() < 0.97:
+                rows += [(listing, day, "f" if random.random() < chance else random.choice(["t", "x"]))] * int(random.integers(1, 3))
+        rows.append((listing, start + 70, None if listing == 2 else "f"))
+    calendar = spark.createDataFrame([(i, d, str(a) if a is not None else None) for i, d, a in rows], "listing_id long, day int, available string")
+    calendar.selectExpr("listing_id", "date_from_unix_date(day) AS date", "available").write.parquet(f"{tmp_path}/calendar.parquet")
+
+    expected = set()
+    for listing in {r[0] for r in rows}:
+        dates = {d for i, d, _ in rows if i == listing}
+        blocked = dates - {d for i, d, a in rows if i == listing and a != "f"}
+        for first in blocked:
+            if first - 1 not in blocked:
+                last = first
+                while last + 1 in blocked:
+                    last += 1
+                expected.add((listing, first, last, last - first + 1, first == min(dates) or last == max(dates)))
+    found = market.unavailable_spells(spark, str(tmp_path))
+    days = found.selectExpr("listing_id", "unix_date(start_date)", "unix_date(end_date)", "n_days", "cut_off").collect()
+    assert len(days) == len(expected) and {tuple(r) for r in days} == expected
+    found.explain()
+    assert "date#" not in "".join(re.findall(r"keys=\[[^\]]*\]", capsys.readouterr().out))
