@@ -1,15 +1,16 @@
 """Per-row feature attributions of tree ensembles (path-dependent Tree SHAP).
 
-The algorithm is Algorithm 2 of Lundberg, Erion and Lee, "Consistent
-Individualized Feature Attribution for Tree Ensembles" (2018). Each row's
-values add up, with the expected value of the model, to the model's raw
-output. The tree walk is the same for every row - only whether a row follows
-the left or right branch differs - so it is run once per tree for a whole
-Arrow batch, with NumPy arrays over the rows in place of per-row scalars.
+The values are those of Lundberg, Erion and Lee, "Consistent Individualized
+Feature Attribution for Tree Ensembles" (2018). Each row's values add up, with
+the expected value of the model, to the model's raw output. The tree walk is
+the same for every row - only whether a row follows the left or right branch
+differs - so it is run once per tree for many rows, with NumPy arrays over the
+rows in place of per-row scalars.
 
 The trees (splits, children, leaf values and training counts) are read from
 the saved model, bounded by the number of trees and their depth, and shipped
 to tasks as a broadcast variable; rows stay distributed in ``mapInPandas``.
+Equal rows of a listing are worked out once.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ from staylens.session import ship_package
 from staylens.sources.tables import stage_root
 
 
+TASK_ROWS = 1_000  # few, as every row passes all nodes of all trees
+
+
 @dataclass
 class Tree:
     left: np.ndarray
@@ -84,86 +88,60 @@ def boosted_trees(model: BoostedTrees) -> list[Tree]:
                       for f, t, v, c in zip(model.feature, model.threshold, model.value, model.cover)]
 
 
-def _extend(path, pz, po, pi, n_rows):
-    d, z, o, w = path
-    depth = len(d)
-    d = d + [pi]
-    z = z + [pz]
-    o = o + [po]
-    w = [x.copy() for x in w] + [np.ones(n_rows) if depth == 0 else np.zeros(n_rows)]
-    for i in range(depth - 1, -1, -1):
-        w[i + 1] = w[i + 1] + po * w[i] * (i + 1) / (depth + 1)
-        w[i] = pz * w[i] * (depth - i) / (depth + 1)
-    return d, z, o, w
-
-
-def _unwound_weight_sum(path, i):
-    d, z, o, w = path
-    depth = len(d) - 1
-    one, zero = o[i], z[i]
-    n = w[depth].copy()
-    total = np.zeros_like(n)
-    nonzero = one != 0
-    safe_one = np.where(nonzero, one, 1.0)
-    for j in range(depth - 1, -1, -1):
-        with np.errstate(divide="ignore", invalid="ignore"):
-            t_on = n * (depth + 1) / ((j + 1) * safe_one)
-            t_off = w[j] * (depth + 1) / (zero * (depth - j)) if zero != 0 else np.zeros_like(n)
-        tmp = np.where(nonzero, t_on, t_off)
-        total = total + tmp
-        n = np.where(nonzero, w[j] - tmp * zero * (depth - j) / (depth + 1), n)
-    return total
-
-
-def _unwind(path, i):
-    d, z, o, w = path
-    depth = len(d) - 1
-    one, zero = o[i], z[i]
-    n = w[depth].copy()
-    w = [x.copy() for x in w]
-    nonzero = one != 0
-    safe_one = np.where(nonzero, one, 1.0)
-    for j in range(depth - 1, -1, -1):
-        with np.errstate(divide="ignore", invalid="ignore"):
-            t_on = n * (depth + 1) / ((j + 1) * safe_one)
-            t_off = w[j] * (depth + 1) / (zero * (depth - j)) if zero != 0 else np.zeros_like(n)
-        new_w = np.where(nonzero, t_on, t_off)
-        n = np.where(nonzero, w[j] - new_w * zero * (depth - j) / (depth + 1), n)
-        w[j] = new_w
-    d = d[:i] + d[i + 1:]
-    z = z[:i] + z[i + 1:]
-    o = o[:i] + o[i + 1:]
-    w = w[:depth]
-    return d, z, o, w
+def _shares(tree: Tree) -> tuple[np.ndarray, np.ndarray, int]:
+    """Per node, the share of training rows that its parent's feature lets through above it and with it, and the tree's height."""
+    outer, inner, height = np.ones(len(tree.left)), np.ones(len(tree.left)), 0
+    waiting = [(0, {}, 0)]
+    while waiting:
+        j, passed, level = waiting.pop()
+        height = max(height, level)
+        if tree.left[j] >= 0:
+            f = tree.feature[j]
+            for child in (tree.left[j], tree.right[j]):
+                outer[child] = passed.get(f, 1.0)
+                inner[child] = outer[child] * tree.cover[child] / tree.cover[j]
+                waiting.append((child, passed | {f: inner[child]}, level + 1))
+    return outer, inner, height
 
 
 def tree_shap(tree: Tree, x: np.ndarray) -> np.ndarray:
-    """Attributions (rows x features) of one tree; they add up to output minus expected value."""
-    n_rows, n_feat = x.shape
-    phi = np.zeros((n_rows, n_feat))
-
-    def recurse(j, path, pz, po, pi):
-        path = _extend(path, pz, po, pi, n_rows)
+    """Attributions (rows x features) of one tree; they add up to output minus expected value.
+
+    A feature on the way to a leaf lets the share z of the training rows
+    through, and o = 1 or 0 of this row. Its attribution from a leaf of value v
+    is v (o - z) times the integral over t in [0, 1] of the product of
+    (1 - t) z + t o over the other features on the way. That is a polynomial in
+    t, so a few Gauss-Legendre nodes give it exactly, and products and sums over
+    branches are shared by all leaves below a node.
+    """
+    phi = np.zeros((x.shape[1], len(x)))
+    columns = np.ascontiguousarray(x.T)
+    outer, inner, height = _shares(tree)
+    nodes, weights = np.polynomial.legendre.leggauss(max(1, -(-min(height, x.shape[1]) // 2)))
+    t = (nodes + 1) / 2
+    # by whether the row passed so far and passes here: neither, the first, both
+    o_outer, o_inner = np.array([[0], [1], [1]]), np.array([[0], [0], [1]])
+    outer, inner = outer[:, None, None], inner[:, None, None]
+    before, after = (1 - t) * outer + t * o_outer, (1 - t) * inner + t * o_inner
+    factors, gains = after / before, weights / 2 * ((o_inner - inner) / after - (o_outer - outer) / before)
+
+    def below(j: int, product: np.ndarray, passed: dict) -> np.ndarray:
+        """The total of the products at the leaves below node ``j``, times their values."""
         if tree.left[j] < 0:
-            d, z, o, _ = path
-            for i in range(1, len(d)):
-                w = _unwound_weight_sum(path, i)
-                phi[:, d[i]] += w * (o[i] - z[i]) * tree.value[j]
-            return
-        f = tree.feature[j]
-        goes_left = (x[:, f] <= tree.threshold[j]).astype(float)
-        iz, io = 1.0, np.ones(n_rows)
-        d = path[0]
-        if f in d[1:]:
-            k = d.index(f, 1)
-            iz, io = path[1][k], path[2][k]
-            path = _unwind(path, k)
-        cover = tree.cover[j]
-        for child, hot in ((tree.left[j], goes_left), (tree.right[j], 1.0 - goes_left)):
-            recurse(child, path, iz * tree.cover[child] / cover, io * hot, f)
-
-    recurse(0, ([], [], [], []), 1.0, np.ones(n_rows), -1)
-    return phi
+            return product * tree.value[j]
+        f, total = tree.feature[j], 0.0
+        inside = passed.get(f)
+        left = columns[f] <= tree.threshold[j]
+        for child, goes in ((tree.left[j], left), (tree.right[j], ~left)):
+            still = goes if inside is None else goes & inside
+            case = still + (np.int8(1) if inside is None else inside.view(np.int8))
+            sums = below(child, product * factors[child].take(case, axis=0), passed | {f: still})
+            phi[f] += np.einsum("rq,rq->r", sums, gains[child].take(case, axis=0))
+            total = sums + total
+        return total
+
+    below(0, np.ones((len(x), len(t))), {})
+    return phi.T
 
 
 def ensemble_shap(trees: list[Tree], weights: list[float], x: np.ndarray, average: bool) -> tuple[np.ndarray, float]:
@@ -192,18 +170,19 @@ def row_attributions(model, rows: DataFrame, features: str = "features") -> Data
     average = isinstance(model, RandomForestRegressionModel)
     shipped = spark.sparkContext.broadcast((trees, weights, average))
 
+    distinct = rows.groupBy("listing_id", features).agg(F.count(F.lit(1)).alias("n")).cache()
+    tasks = max(1, -(-distinct.count() // TASK_ROWS))
+
     def run(batches):
         tr, ws, avg = shipped.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in (b[i:i + TASK_ROWS] for b in batches for i in range(0, len(b), TASK_ROWS)):
             x = np.stack(pdf[features].to_numpy()).astype(float)
             phi, base = ensemble_shap(tr, ws, x, avg)
             yield pd.DataFrame({"listing_id": pdf["listing_id"].to_numpy(), "shap": list(phi),
-                                "base_value": np.full(len(pdf), base)})
+                                "base_value": np.full(len(pdf), base), "n": pdf["n"].to_numpy()})
 
-    return rows.select("listing_id", features).mapInPandas(
-        run, "listing_id bigint, shap array<double>, base_value double")
+    found = distinct.repartition(tasks).mapInPandas(run, "listing_id bigint, shap array<double>, base_value double, n bigint")
+    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n")))).drop("_copy", "n")
 
 
 def attribution_table(per_row: DataFrame, names: list[str]) -> DataFrame:
