@@ -38,6 +38,7 @@ TABLE = word_table(spaces=b"\t", feeds=b".,;:!?\n\x0b\x0c\r")
 GROUP_LEAVES = 1_000_000
 SMALL_PREFIX = 1_000  # prefixes with no more leaves are never extended
 FILTER_BITS = 24
+LEAF_PORTION = 4 << 20  # bytes of text cut into suffixes at once, as each word becomes a row of ``depth`` hashes
 
 
 def _hashes(values: pa.Array, seed: int) -> np.ndarray:
@@ -47,12 +48,12 @@ def _hashes(values: pa.Array, seed: int) -> np.ndarray:
 
 
 def _per_text(docs: DataFrame, text_col: str, lang_col: str, seed: int, schema: str,
-              work: Callable[[Words, np.ndarray, np.ndarray, np.ndarray], dict]) -> DataFrame:
+              work: Callable[[Words, np.ndarray, np.ndarray, np.ndarray], dict], portion: int = 16 << 20) -> DataFrame:
     """Apply ``work`` to the words, their languages' numbers, and the hashes of languages and vocabulary; it returns columns for ``schema``."""
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches, "_text"):
+        for batch in in_portions(batches, "_text", portion):
             langs = batch["lang"].dictionary_encode()
             words = split_words(batch["_text"], TABLE)
             if len(words.codes):
@@ -140,7 +141,7 @@ def suffix_leaves(docs: DataFrame, text_col: str, lang_col: str, seed: int, freq
         return {**found, "n": np.ones(len(at), np.int64)}
 
     schema = ", ".join(["lang string", *(f"{c} long" for c in columns), "n long"])
-    leaves = _per_text(docs, text_col, lang_col, seed, schema, work)
+    leaves = _per_text(docs, text_col, lang_col, seed, schema, work, LEAF_PORTION)
     return store(leaves.groupBy("lang", *columns).agg(F.sum("n").alias("n")), "suffix-leaves")
 
 
