@@ -132,6 +132,36 @@ def test_booking_pace_sends_no_calendar_to_every_executor(spark, capsys):
     assert sorted(tuple(r) for r in pace.collect()) == [(0, 2, 1, 0, 0, 0.0), (1, 1, 1, 1, 0, 100.0)]
 
 
+def test_bookable_stays_deals_out_nights_by_their_number(spark, tmp_path, capsys, monkeypatch):
+    """Stays across months and gaps, with repeated and contradicting rows and nulls, in tasks of few nights."""
+    random = np.random.default_rng(7)
+    rows = []
+    for listing in (1, 2, 3, None):
+        for day in range(20_000, 20_120):
+            if random.random() < 0.97:
+                for _ in range(int(random.integers(1, 3))):
+                    rows.append((listing, day, str(random.choice(["t", "t", "t", "x", "f"])) if random.random() < 0.95 else None,
+                                 int(random.integers(1, 9)) if random.random() < 0.9 else None, int(random.integers(5, 40))))
+    rows += [(1, None, "t", 1, 30), (4, 20_050, "f", 1, 30), (4, 20_400, "f", 1, 30)]
+    calendar = spark.createDataFrame(rows, "listing_id long, day int, available string, minimum_nights long, maximum_nights long")
+    calendar.withColumn("date", F.date_from_unix_date("day")).drop("day").write.parquet(f"{tmp_path}/calendar.parquet")
+
+    free = {(i, d) for i, d, a, _, _ in rows if d and a != "f"}
+    expected = {}
+    for day in {r[1] for r in rows if r[1]}:
+        for n in market.STAY_LENGTHS:
+            stays = {i for i, d in free if d == day and all((i, d + k) in free for k in range(n))}
+            fitting = {i for i, d, a, low, high in rows if d == day and a != "f" and low is not None and low <= n <= high}
+            expected[day, n] = (len(stays), len(stays & fitting))
+
+    monkeypatch.setattr(market, "TASK_NIGHTS", 50)
+    stays = market.bookable_stays(spark, str(tmp_path))
+    stays.explain()
+    tasks = -(-len(rows) // 50)
+    assert len(re.findall(rf"hashpartitioning\(listing_id[^)]*, {tasks}\)", capsys.readouterr().out)) == 2
+    assert {(r["day"], r["nights"]): (r["n_open"], r["n_bookable"]) for r in stays.withColumn("day", F.unix_date("arrival")).collect()} == expected
+
+
 def test_unavailable_spells_over_long_calendars(spark, tmp_path, capsys):
     """Runs of any length around 1970 and later, repeated and contradicting rows, without a row per date in memory."""
     random = np.random.default_rng(5)
