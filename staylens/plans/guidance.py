comparable_listing_prices: drop far pairs before ranking neighbours

Symptom: The search for the nearest listings spills to disk while it sorts pairs of listings.
Evidence: Over 100 copies of the sf0.1 listings with shifted coordinates, on 6 cores, it spilled 405 MB; each step sorted all pairs in nine cells, though it only uses those nearer than one cell width.
Fix: Pairs farther than a cell width are filtered out before they are ranked, except in the last step, which takes whatever is left.
Effect: at 1 GB of input CPU 601 -> 388 s, shuffle 1.26 -> 0.82 GB, spill 0.23 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 1145 -> 776 MB; at 6 GB of input CPU 1569 -> 1185 s, shuffle 8.65 -> 5.88 GB, spill 9.10 -> 3.11 GB, read 0.38 -> 0.38 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 944 -> 944 MB; with hot keys, at 1 GB of input CPU 594 -> 428 s, shuffle 1.26 -> 0.82 GB, spill 0.23 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 1145 -> 776 MB.

@@ -45,13 +45,16 @@ def nearest(rows: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
                 .withColumn("step", F.explode(around)).withColumn("x", _cell("longitude", width) + F.col("step")))
         cells = there.select("*", _cell("lat", width).alias("cy"), _cell("lon", width).alias("cx"))
         pairs = (here.join(cells, (F.col("group") == F.col("g")) & (F.col("y") == F.col("cy")) & (F.col("x") == F.col("cx")))
-                 .where("id != other").withColumn("km", km).withColumn("rank", F.row_number().over(by_distance))
-                 .where(F.col("rank") <= k).select("id", "price", "km", "rank"))
+                 .where("id != other").withColumn("km", km))
+        if width != CELLS[-1]:
+            # farther pairs settle nothing yet, and there are too many of them to sort
+            pairs = pairs.where(F.col("km") < KM_PER_DEGREE * width)
+        pairs = pairs.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k).select("id", "price", "km", "rank")
         if width == CELLS[-1]:
             found.append(pairs.drop("rank"))
             break
         pairs = pairs.checkpoint()
-        done = pairs.where((F.col("rank") == k) & (F.col("km") < KM_PER_DEGREE * width)).select("id")
+        done = pairs.where(F.col("rank") == k).select("id")
         found.append(pairs.join(done, "id", "left_semi").drop("rank"))
         waiting = waiting.join(done, "id", "left_anti").checkpoint()
         if waiting.isEmpty():

@@ -13,7 +13,7 @@ from staylens.functions import distributions as D
 from staylens.operators import features as FE
 from staylens.operators import prediction as PR
 from staylens.operators import sentiment as SE
-from staylens.plans import inference, market, pricing, reviews, segments
+from staylens.plans import guidance, inference, market, pricing, reviews, segments
 from staylens.plans.base import Snapshot, valid
 
 
@@ -124,6 +124,28 @@ def test_divergence_extremes_match_sorting(spark):
     assert got[got.side == "low"].sort_values("rank")["listing_id"].tolist() == low
 
 
+def test_nearest_ranks_only_pairs_that_a_step_can_settle(spark, monkeypatch):
+    """Pairs farther than a step's cell width are not kept; shared spots, rare groups and null groups get the same neighbours as by brute force."""
+    random = np.random.default_rng(3)
+    spots = [(float(a), float(b)) for a, b in random.normal(13, 0.01, (40, 2))]
+    points = [(i, "a" if i < 55 else "b" if i < 58 else None, *spots[i % 40]) for i in range(60)]
+    rows = spark.createDataFrame(points, "id long, group string, latitude double, longitude double")
+    frame, kept = type(rows), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self: kept.append(checkpoint(self)) or kept[-1])
+    got = {(r["id"], r["price"]) for r in guidance.nearest(rows, rows.withColumn("price", F.col("id") * 1.0), 3).collect()}
+
+    steps = [x for x in kept if "km" in x.columns]
+    assert len(steps) > 2
+    for width, pairs in zip(guidance.CELLS, steps):
+        assert pairs.where(F.col("km") >= guidance.KM_PER_DEGREE * width).isEmpty()
+    expected = set()
+    for i, group, lat, lon in points:
+        others = sorted((np.sqrt((lat - y) ** 2 + (lon - x) ** 2), j) for j, g, y, x in points if j != i and g == group and g)
+        expected |= {(i, float(j)) for _, j in others[:3]}
+    assert got == expected
+
+
 def test_booking_pace_sends_no_calendar_to_every_executor(spark, capsys):
     nights = "SELECT * FROM VALUES (1L, DATE'2025-01-01', 't'), (1L, DATE'2025-01-09', '{}'), (2L, DATE'2025-01-01', 'f') AS c(listing_id, date, available)"
     pace = market.booking_pace(spark.sql(nights.format("t")), spark.sql(nights.format("f")))
