@@ -154,6 +154,36 @@ def test_booking_pace_sends_no_calendar_to_every_executor(spark, capsys):
     assert sorted(tuple(r) for r in pace.collect()) == [(0, 2, 1, 0, 0, 0.0), (1, 1, 1, 1, 0, 100.0)]
 
 
+def test_booking_pace_shuffles_weeks_instead_of_nights(spark, capsys):
+    """Calendars that start on any weekday, around 1970 too, with gaps, repeated and contradicting rows, nulls and listings in one snapshot only."""
+    random = np.random.default_rng(11)
+
+    def snapshot(listings: dict) -> list:
+        rows = [(i, day, random.choice(["t", "f", "x", None])) for i, start in listings.items() for day in range(start, start + 40)
+                for _ in range(int(random.integers(0, 3)))]
+        return [(i, day, a if a is None else str(a)) for i, day, a in rows] + [(None, 20_001, "t"), (1, None, "t")]
+
+    def calendar(rows: list):
+        return spark.createDataFrame(rows, "listing_id long, day int, available string").select("listing_id", F.date_from_unix_date("day").alias("date"), "available")
+
+    before, after = snapshot({1: 19_990, 2: -20, 3: 20_003, 5: 20_000}), snapshot({1: 19_997, 2: -13, 3: 20_001, 4: 20_000})
+    pace = market.booking_pace(calendar(before), calendar(after))
+    pace.explain()
+    assert not re.search(r"hashpartitioning\(listing_id#\d+L?, date#", capsys.readouterr().out)
+
+    def nights(rows: list) -> dict:
+        keys = {(i, d) for i, d, _ in rows if i is not None and d is not None}
+        return {key: any(a != "f" for i, d, a in rows if (i, d) == key) for key in keys}
+
+    then, now = nights(before), nights(after)
+    expected = {}
+    for i, d in then.keys() & now.keys():
+        week = expected.setdefault((d - min(x for j, x in now if j == i)) // 7, [0, 0, 0, 0])
+        for k, counts in enumerate([True, then[i, d], then[i, d] and not now[i, d], now[i, d] and not then[i, d]]):
+            week[k] += counts
+    assert {r["lead_week"]: [r["n_nights"], r["open_before"], r["taken"], r["released"]] for r in pace.collect()} == expected
+
+
 def test_bookable_stays_deals_out_nights_by_their_number(spark, tmp_path, capsys, monkeypatch):
     """Stays across months and gaps, with repeated and contradicting rows and nulls, in tasks of few nights."""
     random = np.random.default_rng(7)
